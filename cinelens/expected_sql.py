@@ -103,3 +103,281 @@ ORDER BY place LIMIT 10
 
 TOP_10_RATED_MOVIES = _rated(True, "movie")
 BOTTOM_10_RATED_TITLES = _rated(False, "")
+
+# Base rows of every scope and analysis, and both sort directions as one key per row.
+REPORT_BASE_CTES = f"""
+{TOKENS_CTE.strip()},
+{NAMES_CTE.strip()},
+scopes(scope, ttype) AS (VALUES ('all', NULL), ('series', 'tvSeries'), ('episodes', 'tvEpisode'),
+                                ('movies', 'movie'), ('shorts', 'short')),
+base AS (
+  SELECT s.scope, 'words' AS analysis, CAST(count(*) AS DOUBLE) AS measure,
+         CAST(NULL AS INTEGER) AS votes, w.word AS label
+  FROM words w JOIN scopes s ON s.ttype IS NULL OR w.title_type = s.ttype
+  GROUP BY s.scope, w.word
+  UNION ALL
+  SELECT m.scope, m.analysis, CAST(m.matches * n.people_rows AS DOUBLE), CAST(NULL AS INTEGER), n.person_name
+  FROM (SELECT s.scope, CASE c.category WHEN 'actor' THEN 'actors' WHEN 'producer' THEN 'producers'
+                                        ELSE 'directors' END AS analysis,
+               c.person_id, count(*) AS matches
+        FROM credits c JOIN titles t ON c.title_id = t.title_id
+             JOIN scopes s ON s.ttype IS NULL OR t.title_type = s.ttype
+        WHERE c.category IN ('actor', 'producer', 'director')
+        GROUP BY 1, 2, 3) m JOIN names n ON m.person_id = n.person_id
+  UNION ALL
+  SELECT s.scope, 'ratings', CAST(r.rating AS DOUBLE), r.votes, t.title
+  FROM ratings r JOIN titles t ON r.title_id = t.title_id
+       JOIN scopes s ON s.ttype IS NULL OR t.title_type = s.ttype
+),
+dirs(direction) AS (VALUES ('desc'), ('asc')),
+keyed AS (
+  SELECT b.*, d.direction,
+         CASE WHEN d.direction = 'asc'
+              THEN (CASE WHEN measure IS NULL THEN 0 WHEN isnan(measure) THEN 2 ELSE 1 END)
+              ELSE (CASE WHEN measure IS NULL THEN 2 WHEN isnan(measure) THEN 0 ELSE 1 END) END AS k1,
+         CASE WHEN d.direction = 'asc' THEN measure ELSE -measure END AS k2
+  FROM base b CROSS JOIN dirs d
+)
+"""
+
+ALL_FIFTY_REPORTS = f"""
+WITH {REPORT_BASE_CTES.strip()}
+SELECT scope, analysis, direction, place, measure, votes, label FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY scope, analysis, direction
+                                    ORDER BY k1, k2, votes NULLS FIRST, label NULLS FIRST) AS INT) AS place
+  FROM keyed)
+WHERE place <= CASE WHEN analysis = 'words' THEN 30 ELSE 10 END
+"""
+
+STORED_REQUEST_REPORTS = f"""
+WITH {REPORT_BASE_CTES.strip()},
+req AS (
+  SELECT request_id,
+         CASE scope WHEN 'a' THEN 'all' WHEN 'f' THEN 'series' WHEN 'e' THEN 'episodes'
+                    WHEN 'm' THEN 'movies' WHEN 's' THEN 'shorts' END AS scope,
+         CASE analysis WHEN 'w' THEN 'words' WHEN 'c' THEN 'actors' WHEN 'p' THEN 'producers'
+                       WHEN 'd' THEN 'directors' WHEN 'r' THEN 'ratings' END AS analysis,
+         CASE WHEN regexp_full_match(show_num, '-?[0-9]+') THEN TRY_CAST(show_num AS INTEGER) END AS n0,
+         show_num,
+         CASE WHEN order_flag = 'a' THEN 'asc' ELSE 'desc' END AS direction
+  FROM report_requests),
+valid AS (
+  SELECT request_id, scope, analysis, direction,
+         CASE WHEN n0 IS NULL OR n0 < 1 THEN (CASE WHEN analysis = 'words' THEN 30 ELSE 10 END) ELSE n0 END AS n
+  FROM req
+  WHERE scope IS NOT NULL AND analysis IS NOT NULL AND (show_num IS NULL OR n0 IS NOT NULL))
+SELECT request_id, place, measure, votes, label FROM (
+  SELECT v.request_id, v.n, k.measure, k.votes, k.label,
+         CAST(row_number() OVER (PARTITION BY v.request_id
+                                 ORDER BY k.k1, k.k2, k.votes NULLS FIRST, k.label NULLS FIRST) AS INT) AS place
+  FROM valid v JOIN keyed k ON k.scope = v.scope AND k.analysis = v.analysis AND k.direction = v.direction)
+WHERE place <= n
+"""
+
+SCOPES_CTE = """
+scopes(scope, ttype) AS (VALUES ('all', NULL), ('series', 'tvSeries'), ('episodes', 'tvEpisode'),
+                                ('movies', 'movie'), ('shorts', 'short'))
+"""
+
+TITLE_TOKENS = f"""
+WITH {TOKENS_CTE.strip()}
+SELECT title_id, CAST(len(tokens) AS INTEGER) AS n_tokens, tokens FROM tok
+"""
+
+SMALLEST_NAME_PER_PERSON = """
+SELECT person_id, min(person_name) AS person_name FROM people GROUP BY person_id
+"""
+
+CREDIT_ROWS_PER_CATEGORY = """
+SELECT category, count(*) AS frequency FROM credits GROUP BY category
+"""
+
+ROWS_AND_IDS_PER_TITLE_TYPE = """
+SELECT title_type, count(*) AS n_rows, count(DISTINCT title_id) AS n_ids FROM titles GROUP BY title_type
+"""
+
+WORD_FREQUENCY_ALL_SCOPES = f"""
+WITH {TOKENS_CTE.strip()}, {SCOPES_CTE.strip()}
+SELECT s.scope, w.word, count(*) AS frequency
+FROM words w JOIN scopes s ON s.ttype IS NULL OR w.title_type = s.ttype
+GROUP BY s.scope, w.word
+"""
+
+TOP_30_WORDS_PER_SCOPE = f"""
+WITH {TOKENS_CTE.strip()}, {SCOPES_CTE.strip()},
+wf AS (SELECT s.scope, w.word, count(*) AS frequency
+       FROM words w JOIN scopes s ON s.ttype IS NULL OR w.title_type = s.ttype GROUP BY s.scope, w.word)
+SELECT scope, place, word, frequency FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY scope ORDER BY frequency DESC, word) AS INTEGER) AS place FROM wf)
+WHERE place <= 30
+"""
+
+_ROLE_SCOPE_COUNTS = f"""
+{NAMES_CTE.strip()}, {SCOPES_CTE.strip()},
+m AS (SELECT c.category AS role, s.scope, c.person_id, count(*) AS matches
+      FROM credits c JOIN titles t ON c.title_id = t.title_id
+           JOIN scopes s ON s.ttype IS NULL OR t.title_type = s.ttype
+      WHERE c.category IN ('actor', 'producer', 'director') GROUP BY 1, 2, 3),
+rc AS (SELECT m.role, m.scope, m.person_id, n.person_name,
+              CAST(m.matches * n.people_rows AS BIGINT) AS credit_count
+       FROM m JOIN names n ON m.person_id = n.person_id)
+"""
+
+CREDIT_COUNTS_ALL_ROLES_AND_SCOPES = f"""
+WITH {_ROLE_SCOPE_COUNTS.strip()}
+SELECT * FROM rc
+"""
+
+TOP_10_PEOPLE_PER_ROLE_AND_SCOPE = f"""
+WITH {_ROLE_SCOPE_COUNTS.strip()}
+SELECT role, scope, place, person_id, person_name, credit_count FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY role, scope
+                                    ORDER BY credit_count DESC, person_name NULLS FIRST, person_id) AS INTEGER) AS place
+  FROM rc)
+WHERE place <= 10
+"""
+
+CREDITS_PER_ROLE_PER_PERSON = """
+SELECT c.person_id, n.person_name,
+       count(*) FILTER (WHERE category = 'actor') AS n_actor,
+       count(*) FILTER (WHERE category = 'actress') AS n_actress,
+       count(*) FILTER (WHERE category = 'self') AS n_self,
+       count(*) FILTER (WHERE category = 'director') AS n_director,
+       count(*) FILTER (WHERE category = 'producer') AS n_producer,
+       count(*) FILTER (WHERE category = 'writer') AS n_writer,
+       count(*) FILTER (WHERE category IS NULL OR category NOT IN
+                        ('actor', 'actress', 'self', 'director', 'producer', 'writer')) AS n_other,
+       count(*) AS n_total
+FROM credits c LEFT JOIN (SELECT person_id, min(person_name) AS person_name FROM people GROUP BY 1) n
+     ON c.person_id = n.person_id
+GROUP BY c.person_id, n.person_name
+"""
+
+ACTOR_ROWS_AND_DISTINCT_TITLES = """
+SELECT person_id, count(*) AS credit_rows, count(DISTINCT title_id) AS distinct_titles
+FROM credits
+WHERE category = 'actor' AND title_id IN (SELECT title_id FROM titles)
+  AND person_id IN (SELECT person_id FROM people)
+GROUP BY person_id
+"""
+
+CAST_AND_CREW_PER_TITLE = """
+SELECT t.title_id, count(c.title_id) AS n_credits, count(DISTINCT c.person_id) AS n_people,
+       count(c.title_id) FILTER (WHERE c.category IN ('actor', 'actress', 'self')) AS n_cast,
+       count(c.title_id) FILTER (WHERE c.category = 'director') AS n_directors
+FROM (SELECT DISTINCT title_id FROM titles) t LEFT JOIN credits c ON c.title_id = t.title_id
+GROUP BY t.title_id
+"""
+
+MEAN_RATING_OF_ACTOR_TITLES = """
+WITH tr AS (SELECT title_id, avg(CAST(rating AS DOUBLE)) AS r FROM ratings
+            WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY title_id),
+     pt AS (SELECT DISTINCT person_id, title_id FROM credits WHERE category = 'actor')
+SELECT person_id, count(*) AS n_rated_titles, avg(r) AS avg_rating
+FROM pt JOIN tr ON pt.title_id = tr.title_id GROUP BY person_id
+"""
+
+RATING_STATS_PER_TYPE = """
+SELECT t.title_type, count(*) AS n_rows,
+       count(*) FILTER (WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)) AS n_scored,
+       avg(CAST(r.rating AS DOUBLE)) FILTER (WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)) AS avg_rating,
+       min(r.rating) FILTER (WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)) AS min_rating,
+       max(r.rating) FILTER (WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)) AS max_rating,
+       CAST(sum(r.votes) AS BIGINT) AS total_votes
+FROM ratings r JOIN titles t ON r.title_id = t.title_id
+GROUP BY t.title_type
+"""
+
+RATING_BUCKETS_PER_TYPE = """
+SELECT t.title_type, CAST(floor(r.rating) AS INTEGER) AS bucket, count(*) AS n_titles
+FROM ratings r JOIN titles t ON r.title_id = t.title_id
+WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)
+GROUP BY 1, 2
+"""
+
+TOP_10_TITLES_BY_CREDITS = """
+SELECT CAST(row_number() OVER (ORDER BY n_credits DESC, title_id) AS INTEGER) AS place, title_id, title, n_credits
+FROM (SELECT t.title_id, t.title, coalesce(c.n, 0) AS n_credits
+      FROM (SELECT title_id, min(title) AS title FROM titles GROUP BY 1) t
+           LEFT JOIN (SELECT title_id, count(*) AS n FROM credits GROUP BY 1) c ON t.title_id = c.title_id)
+ORDER BY place LIMIT 10
+"""
+
+WORD_OCCURRENCES_AND_TITLE_ROWS = f"""
+WITH {TOKENS_CTE.strip()},
+r AS (SELECT row_number() OVER () AS rid, tokens FROM tok),
+w AS (SELECT rid, unnest(tokens) AS word FROM r)
+SELECT word, count(*) AS frequency, count(DISTINCT rid) AS title_rows FROM w GROUP BY word
+"""
+
+TITLES_WITHOUT_RATING = """
+SELECT title_id, min(title_type) AS title_type FROM titles
+WHERE title_id NOT IN (SELECT title_id FROM ratings) GROUP BY title_id
+"""
+
+RATINGS_OF_UNKNOWN_TITLES = """
+SELECT title_id, rating, votes FROM ratings WHERE title_id NOT IN (SELECT title_id FROM titles)
+"""
+
+CREDITS_WITH_UNKNOWN_IDS = """
+SELECT title_id, ordering, person_id, category, job, characters, reason FROM (
+  SELECT c.*, CASE WHEN nt AND np THEN 'unknown_both' WHEN nt THEN 'unknown_title'
+                   WHEN np THEN 'unknown_person' END AS reason
+  FROM (SELECT *, title_id NOT IN (SELECT title_id FROM titles) AS nt,
+                  person_id NOT IN (SELECT person_id FROM people) AS np FROM credits) c)
+WHERE reason IS NOT NULL
+"""
+
+_REPEATED = """
+SELECT '{table}' AS table_name, {key} AS id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions
+FROM (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY {key} HAVING sum(n) > 1
+"""
+
+REPEATED_KEYS = " UNION ALL ".join([
+    _REPEATED.format(table="titles", key="title_id", cols="title_id, title_type, title"),
+    _REPEATED.format(table="people", key="person_id", cols="person_id, person_name"),
+    _REPEATED.format(table="ratings", key="title_id", cols="title_id, rating, votes"),
+])
+
+SHARED_NAMES = """
+SELECT person_name, count(DISTINCT person_id) AS n_ids FROM people
+WHERE person_name IS NOT NULL GROUP BY person_name HAVING count(DISTINCT person_id) >= 2
+"""
+
+_LATEST = """
+SELECT title_id, rating, votes, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY updated_at DESC, received_at DESC,
+                                        rating DESC NULLS LAST, votes DESC NULLS LAST) AS rn
+  FROM rating_updates WHERE updated_at IS NOT NULL {extra})
+WHERE rn = 1
+"""
+
+RATINGS_AS_OF_APRIL_2026 = _LATEST.format(
+    extra="AND updated_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00' AND received_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'")
+
+UPSERTED_RATINGS = _LATEST.format(extra="") + """
+UNION ALL
+SELECT title_id, rating, votes, CAST(NULL AS TIMESTAMPTZ) AS updated_at FROM ratings
+WHERE title_id NOT IN (SELECT title_id FROM rating_updates WHERE updated_at IS NOT NULL)
+"""
+
+RATING_CHANGES = """
+SELECT title_id, updated_at, prev_rating, rating, votes FROM (
+  SELECT *, lag(rating) OVER w AS prev_rating, row_number() OVER w AS rn
+  FROM (SELECT DISTINCT * FROM rating_updates WHERE updated_at IS NOT NULL)
+  WINDOW w AS (PARTITION BY title_id ORDER BY updated_at NULLS FIRST, received_at NULLS FIRST,
+                                               rating NULLS FIRST, votes NULLS FIRST))
+WHERE rn > 1 AND rating IS DISTINCT FROM prev_rating
+"""
+
+REFRESHES_PER_DAY = """
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*) AS n_updates, count(DISTINCT title_id) AS n_titles
+FROM (SELECT DISTINCT * FROM rating_updates WHERE updated_at IS NOT NULL)
+GROUP BY 1
+"""
+
+LATE_REFRESHES = """
+SELECT title_id, updated_at, received_at, (epoch_us(received_at) - epoch_us(updated_at)) / 3600000000.0 AS lag_hours
+FROM (SELECT DISTINCT * FROM rating_updates)
+WHERE updated_at IS NOT NULL AND epoch_us(received_at) - epoch_us(updated_at) > 48 * 3600000000
+"""

@@ -87,11 +87,10 @@ def number_sorted(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     keys = [*groups, "_part"]
     firsts = tagged.groupBy(*keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     prior = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.select(*keys, "_first",
-                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_before"))
     # One row per (group, partition): bounded by partitions x groups-per-partition.
-    cond = [tagged[k].eqNullSafe(offsets[k]) for k in keys]
+    offsets = firsts.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_first",
+                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_before"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
     joined = tagged.join(offsets, on=cond, how="inner")
-    out_cols = [tagged[c] for c in df.columns]
-    rank = (joined["_before"] + joined["_pos"] - joined["_first"] + 1).cast("int").alias(place)
-    return joined.select(rank, *out_cols)
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(place)
+    return joined.select(rank, *df.columns)

@@ -168,17 +168,24 @@ def request_reports(catalog: Catalog, requests: DataFrame) -> tuple[DataFrame, D
         empty = valid.select("request_id", F.lit(1).alias("place"), F.lit(0.0).alias("measure"),
                              F.lit(None).cast("int").alias("votes"), F.lit(None).cast("string").alias("label"))
         return empty.where(F.lit(False)), rejected
-    wanted = valid.select("scope", "analysis", "direction").distinct()
+    groups = ["scope", "analysis", "direction"]
+    wanted = valid.select(*[F.col(g).alias(f"_w{g}") for g in groups]).distinct()
+    wanted_pairs = wanted.select("_wscope", "_wanalysis").distinct()
+    # At most 5 x 5 x 2 distinct triples: a broadcast of fixed size.
     rows = (all_report_rows(catalog)
-            .join(F.broadcast(wanted.select("scope", "analysis").distinct()), ["scope", "analysis"])
+            .join(F.broadcast(wanted_pairs),
+                  (F.col("scope") == F.col("_wscope")) & (F.col("analysis") == F.col("_wanalysis")))
+            .drop("_wscope", "_wanalysis")
             .withColumn("direction", F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])))
-            .join(F.broadcast(wanted), ["scope", "analysis", "direction"]))
-    groups = ["scope", "analysis", "direction"]
+            .join(F.broadcast(wanted), [F.col(g) == F.col(f"_w{g}") for g in groups], "left_semi"))
     if max_n <= TOP_K_LIMIT:
         ranked = top_n_per_group(rows, groups, directed_order(), int(max_n))
     else:
         ranked = number_sorted(rows, groups, directed_order())
-    reports = (ranked.join(F.broadcast(valid), groups)
+    # Requests are few (one row each); broadcasting them keeps the ranked rows in place.
+    keyed = valid.select("request_id", "n", *[F.col(g).alias(f"_{g}") for g in groups])
+    cond = [F.col(g) == F.col(f"_{g}") for g in groups]
+    reports = (ranked.join(F.broadcast(keyed), cond)
                .where(F.col("place") <= F.col("n"))
                .select("request_id", "place", "measure", "votes", "label"))
     return reports, rejected

@@ -10,7 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
 from cinelens.plans import analyses as A
+from cinelens.plans import estimates as E
+from cinelens.plans import feed as FD
+from cinelens.plans import profiles as P
+from cinelens.plans import quality as QC
 from cinelens.plans import reports as R
 from cinelens.sources.catalog import load_catalog
 from cinelens.workspace import job_folder
@@ -91,3 +97,149 @@ def report_matrix(spark: SparkSession, root: str, run_id: str | None = None) ->
 def run_report_requests(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     c = load_catalog(spark, root)
     return R.run_report_requests(c, c.report_requests, job_folder(spark, "report_requests", run_id))
+
+
+# Profiles of the catalogue.
+
+def tokenize_titles(spark: SparkSession, root: str) -> DataFrame:
+    return P.tokenize_titles(load_catalog(spark, root).titles)
+
+
+def dedupe_people(spark: SparkSession, root: str) -> DataFrame:
+    return P.dedupe_people(load_catalog(spark, root).people)
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.category_counts(load_catalog(spark, root).credits)
+
+
+def title_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.title_type_counts(load_catalog(spark, root).titles)
+
+
+def word_frequency_by_scope(spark: SparkSession, root: str) -> DataFrame:
+    return A.word_frequency_by_scope(load_catalog(spark, root).titles).select("scope", "word", "frequency")
+
+
+def top_words_per_scope(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    return P.top_words_per_scope(load_catalog(spark, root).titles, n)
+
+
+def credit_counts_by_role_and_scope(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return A.credit_counts_by_role_and_scope(c.titles, c.credits, c.people)
+
+
+def top_people_per_role_and_scope(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.top_people_per_role_and_scope(c.titles, c.credits, c.people, n)
+
+
+def person_role_profile(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.person_role_profile(c.credits, c.people)
+
+
+def distinct_title_counts_per_person(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.distinct_title_counts_per_person(c.titles, c.credits, c.people)
+
+
+def title_cast_summary(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.title_cast_summary(c.titles, c.credits)
+
+
+def person_average_rating(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.person_average_rating(c.credits, c.ratings)
+
+
+def rating_stats_by_type(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.rating_stats_by_type(c.titles, c.ratings)
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.rating_histogram(c.titles, c.ratings)
+
+
+def most_credited_titles(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    c = load_catalog(spark, root)
+    return P.most_credited_titles(c.titles, c.credits, n)
+
+
+def word_title_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return P.word_title_frequency(load_catalog(spark, root).titles)
+
+
+# Data quality.
+
+def unrated_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return QC.unrated_titles(c.titles, c.ratings)
+
+
+def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return QC.orphan_ratings(c.titles, c.ratings)
+
+
+def orphan_credits(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return QC.orphan_credits(c.titles, c.people, c.credits)
+
+
+def duplicate_keys_report(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return QC.duplicate_keys_report(c.titles, c.people, c.ratings)
+
+
+def namesakes(spark: SparkSession, root: str) -> DataFrame:
+    return QC.namesakes(load_catalog(spark, root).people)
+
+
+# The rating refresh feed.
+
+AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def upsert_ratings(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    c = load_catalog(spark, root)
+    return FD.write_upserted_ratings(c.ratings, c.rating_updates, job_folder(spark, "upsert_ratings", run_id))
+
+
+def ratings_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return FD.ratings_as_of(load_catalog(spark, root).rating_updates, as_of)
+
+
+def rating_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return FD.rating_change_log(load_catalog(spark, root).rating_updates)
+
+
+def daily_update_counts(spark: SparkSession, root: str) -> DataFrame:
+    return FD.daily_update_counts(load_catalog(spark, root).rating_updates)
+
+
+def late_update_report(spark: SparkSession, root: str, max_hours: int = 48) -> DataFrame:
+    return FD.late_update_report(load_catalog(spark, root).rating_updates, max_hours)
+
+
+# Estimates in bounded memory.
+
+def approx_distinct_words_by_scope(spark: SparkSession, root: str) -> DataFrame:
+    return E.approx_distinct_words_by_scope(load_catalog(spark, root).titles)
+
+
+def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    return E.approx_top_words(load_catalog(spark, root).titles)
+
+
+def approx_rating_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return E.approx_rating_quantiles_by_type(c.titles, c.ratings)
+
+
+def approx_distinct_people_per_role(spark: SparkSession, root: str) -> DataFrame:
+    return E.approx_distinct_people_per_role(load_catalog(spark, root).credits)

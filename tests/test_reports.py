@@ -34,3 +34,14 @@ def test_job_matches_sql(spark, small_root, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
 def test_job_matches_sql_on_odd_rows(spark, odd_root, job, sql, ordered):
     assert_same(job(spark, odd_root), odd_root, sql, ordered)
+
+
+def test_report_matrix_matches_sql(spark, small_root):
+    assert_same(Q.report_matrix(spark, small_root), small_root, S.ALL_FIFTY_REPORTS)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stored_requests_match_sql(spark, scale):
+    from tests.conftest import data_root
+    root = data_root(scale)
+    assert_same(Q.run_report_requests(spark, root), root, S.STORED_REQUEST_REPORTS)
