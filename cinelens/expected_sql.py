@@ -381,3 +381,75 @@ SELECT title_id, updated_at, received_at, (epoch_us(received_at) - epoch_us(upda
 FROM (SELECT DISTINCT * FROM rating_updates)
 WHERE updated_at IS NOT NULL AND epoch_us(received_at) - epoch_us(updated_at) > 48 * 3600000000
 """
+
+_FILE_NAME = "regexp_extract(file_path, '[^/]*$')"
+_TABLE_OF_FILE = f"""CASE {_FILE_NAME} WHEN 'title.basics.tsv' THEN 'titles' WHEN 'name.basics.tsv' THEN 'people'
+     WHEN 'title.principals.tsv' THEN 'credits' WHEN 'title.ratings.tsv' THEN 'ratings' END"""
+_DELIVERY_COLUMNS = {
+    "titles": [("title_id", "s"), ("title_type", "s"), ("title", "s")],
+    "people": [("person_id", "s"), ("person_name", "s")],
+    "credits": [("title_id", "s"), ("ordering", "i"), ("person_id", "s"), ("category", "s"), ("job", "s"),
+                ("characters", "s")],
+    "ratings": [("title_id", "s"), ("rating", "f"), ("votes", "i")],
+}
+_FILE_OF_TABLE = {"titles": "title.basics.tsv", "people": "name.basics.tsv",
+                  "credits": "title.principals.tsv", "ratings": "title.ratings.tsv"}
+
+
+def _parsed_delivery(table: str) -> str:
+    """Reader rules, field by field: pieces between tabs, quote handling, empty as null, strict numbers."""
+    cols = []
+    opened = "FALSE"
+    for i, (name, kind) in enumerate(_DELIVERY_COLUMNS[table], start=1):
+        piece = f"p[{i}]"
+        rest = f"array_to_string(p[{i}:], chr(9))"
+        never_closes = f"(starts_with({piece}, '\"') AND strpos(substr({rest}, 2), '\"') = 0)"
+        closed = f"(starts_with({piece}, '\"') AND length({piece}) >= 2 AND ends_with({piece}, '\"'))"
+        value = (f"NULLIF(CASE WHEN {opened} THEN NULL WHEN {never_closes} THEN substr({rest}, 2) "
+                 f"WHEN {closed} THEN substr({piece}, 2, length({piece}) - 2) ELSE {piece} END, '')")
+        if kind == "i":
+            value = f"CASE WHEN regexp_full_match({value}, '-?[0-9]+') THEN TRY_CAST({value} AS INTEGER) END"
+        elif kind == "f":
+            value = f"CASE WHEN regexp_full_match({value}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({value} AS FLOAT) END"
+        cols.append(f"{value} AS {name}")
+        opened = f"({opened} OR coalesce({never_closes}, FALSE))"
+    return f"""
+SELECT file_path, line_no, {', '.join(cols)}
+FROM (SELECT file_path, line_no, string_split(ln, chr(9)) AS p
+      FROM (SELECT file_path, line_no, regexp_replace(line, '\\r\\z', '') AS ln FROM tsv_lines
+            WHERE {_FILE_NAME} = '{_FILE_OF_TABLE[table]}')
+      WHERE line_no <> 1 AND ln <> '')
+"""
+
+
+DELIVERED_TITLES = _parsed_delivery("titles")
+DELIVERED_PEOPLE = _parsed_delivery("people")
+DELIVERED_CREDITS = _parsed_delivery("credits")
+DELIVERED_RATINGS = _parsed_delivery("ratings")
+
+ROWS_PER_DELIVERED_FILE = f"""
+SELECT file_path, table_name, count(*) FILTER (WHERE line_no <> 1 AND regexp_replace(line, '\\r\\z', '') <> '') AS rows_loaded
+FROM (SELECT *, {_TABLE_OF_FILE} AS table_name FROM tsv_lines)
+WHERE table_name IS NOT NULL GROUP BY file_path, table_name
+"""
+
+ROWS_INGESTED_PER_FILE = f"""
+SELECT file_path, table_name, rows_loaded AS rows_ingested FROM ({ROWS_PER_DELIVERED_FILE}) WHERE rows_loaded > 0
+"""
+
+MALFORMED_DELIVERED_LINES = f"""
+SELECT file_path, line_no, line, reason FROM (
+  SELECT file_path, line_no, line,
+         CASE WHEN len(p) <> w THEN 'field_count'
+              WHEN len(list_filter(p, lambda x: starts_with(x, '"'))) > 0 THEN 'quote'
+              WHEN (table_name = 'credits' AND p[2] <> '' AND p[2] <> '\\N' AND NOT regexp_full_match(p[2], '-?[0-9]+'))
+                OR (table_name = 'ratings' AND p[2] <> '' AND p[2] <> '\\N'
+                    AND NOT regexp_full_match(p[2], '-?[0-9]+(\\.[0-9]+)?'))
+                OR (table_name = 'ratings' AND p[3] <> '' AND p[3] <> '\\N' AND NOT regexp_full_match(p[3], '-?[0-9]+'))
+              THEN 'bad_number' END AS reason
+  FROM (SELECT *, string_split(regexp_replace(line, '\\r\\z', ''), chr(9)) AS p,
+               CASE table_name WHEN 'titles' THEN 3 WHEN 'people' THEN 2 WHEN 'credits' THEN 6 ELSE 3 END AS w
+        FROM (SELECT *, {_TABLE_OF_FILE} AS table_name FROM tsv_lines)
+        WHERE table_name IS NOT NULL AND line_no <> 1 AND regexp_replace(line, '\\r\\z', '') <> ''))
+WHERE reason IS NOT NULL
+"""

@@ -15,9 +15,11 @@ import datetime as dt
 from cinelens.plans import analyses as A
 from cinelens.plans import estimates as E
 from cinelens.plans import feed as FD
+from cinelens.plans import loading as L
 from cinelens.plans import profiles as P
 from cinelens.plans import quality as QC
 from cinelens.plans import reports as R
+from cinelens.sources import deliveries as D
 from cinelens.sources.catalog import load_catalog
 from cinelens.workspace import job_folder
 
@@ -243,3 +245,38 @@ def approx_rating_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame
 
 def approx_distinct_people_per_role(spark: SparkSession, root: str) -> DataFrame:
     return E.approx_distinct_people_per_role(load_catalog(spark, root).credits)
+
+
+# Delivered tab-separated files.
+
+def parse_titles_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return D.parse_delivered(load_catalog(spark, root).tsv_lines, "titles")
+
+
+def parse_people_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return D.parse_delivered(load_catalog(spark, root).tsv_lines, "people")
+
+
+def parse_credits_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return D.parse_delivered(load_catalog(spark, root).tsv_lines, "credits")
+
+
+def parse_ratings_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return D.parse_delivered(load_catalog(spark, root).tsv_lines, "ratings")
+
+
+def load_catalog_tsv(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    folder = job_folder(spark, "load_catalog_tsv", run_id)
+    return L.load_deliveries(spark, load_catalog(spark, root).tsv_lines, folder)
+
+
+def resume_catalog_load(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """One run of the incremental load; pass the same ``run_id`` folder again to resume it."""
+    folder = job_folder(spark, "resume_catalog_load", run_id)
+    return L.load_deliveries(spark, load_catalog(spark, root).tsv_lines, folder)
+
+
+def quarantine_malformed_lines(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    folder = job_folder(spark, "quarantine_malformed_lines", run_id)
+    L.load_deliveries(spark, load_catalog(spark, root).tsv_lines, folder)
+    return L.loaded_table(spark, folder, L.QUARANTINE).select("file_path", "line_no", "line", "reason")
