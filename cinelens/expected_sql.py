@@ -453,3 +453,40 @@ SELECT file_path, line_no, line, reason FROM (
         WHERE table_name IS NOT NULL AND line_no <> 1 AND regexp_replace(line, '\\r\\z', '') <> ''))
 WHERE reason IS NOT NULL
 """
+
+CURRENT_REFRESH_PER_TITLE = """
+SELECT title_id, rating, votes, updated_at, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY updated_at DESC, received_at DESC,
+                                        rating DESC NULLS LAST, votes DESC NULLS LAST) AS rn
+  FROM rating_updates WHERE updated_at IS NOT NULL)
+WHERE rn = 1
+"""
+
+ON_TIME_REFRESHES_PER_DAY = """
+SELECT CAST(date_trunc('day', timezone('UTC', updated_at)) AS TIMESTAMP) AS window_start,
+       count(*) AS n_updates, count(DISTINCT title_id) AS n_titles
+FROM (SELECT DISTINCT * FROM rating_updates
+      WHERE updated_at IS NOT NULL AND epoch_us(received_at) - epoch_us(updated_at) <= 48 * 3600000000)
+GROUP BY 1
+"""
+
+QUARANTINED_REFRESHES = """
+SELECT title_id, rating, votes, updated_at, received_at,
+       CASE WHEN updated_at IS NULL THEN 'no_event_time' ELSE 'late' END AS reason
+FROM rating_updates
+WHERE updated_at IS NULL OR epoch_us(received_at) - epoch_us(updated_at) > 48 * 3600000000
+"""
+
+WORD_FREQUENCY_ALL_TITLES = f"""
+WITH {TOKENS_CTE.strip()}
+SELECT word, count(*) AS frequency FROM words GROUP BY word
+"""
+
+ACTOR_CREDITS_PER_PERSON_ID = f"""
+WITH {NAMES_CTE.strip()},
+matched AS (SELECT c.person_id, count(*) AS matches
+            FROM credits c JOIN titles t ON c.title_id = t.title_id
+            WHERE c.category = 'actor' GROUP BY c.person_id)
+SELECT m.person_id, n.person_name, CAST(m.matches * n.people_rows AS BIGINT) AS credit_count
+FROM matched m JOIN names n ON m.person_id = n.person_id
+"""

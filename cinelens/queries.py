@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
+import os
 
 from cinelens.plans import analyses as A
 from cinelens.plans import estimates as E
@@ -20,7 +21,8 @@ from cinelens.plans import profiles as P
 from cinelens.plans import quality as QC
 from cinelens.plans import reports as R
 from cinelens.sources import deliveries as D
-from cinelens.sources.catalog import load_catalog
+from cinelens.sources.catalog import load_catalog, stream_table
+from cinelens.streaming import jobs as ST
 from cinelens.workspace import job_folder
 
 
@@ -280,3 +282,48 @@ def quarantine_malformed_lines(spark: SparkSession, root: str, run_id: str | Non
     folder = job_folder(spark, "quarantine_malformed_lines", run_id)
     L.load_deliveries(spark, load_catalog(spark, root).tsv_lines, folder)
     return L.loaded_table(spark, folder, L.QUARANTINE).select("file_path", "line_no", "line", "reason")
+
+
+# Streams. Each reads its table as a stream from the catalogue folder, runs until it has
+# caught up, and returns the table it maintains; the same run_id resumes the same stream.
+
+def _stream_folders(spark: SparkSession, job: str, run_id: str | None) -> tuple[str, str]:
+    folder = job_folder(spark, job, run_id)
+    return os.path.join(folder, "out"), os.path.join(folder, "checkpoint")
+
+
+def stream_catalog_ingest(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_catalog_ingest", run_id)
+    ST.start_ingest_deliveries(stream_table(spark, root, "tsv_lines"), out, ckpt)
+    return ST.read_ingested_counts(spark, out)
+
+
+def stream_latest_ratings(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_latest_ratings", run_id)
+    ST.start_latest_ratings(stream_table(spark, root, "rating_updates"), out, ckpt)
+    return ST.read_latest_ratings(spark, out)
+
+
+def stream_daily_update_counts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_daily_update_counts", run_id)
+    ST.start_daily_update_counts(stream_table(spark, root, "rating_updates"), out, ckpt)
+    return ST.read_daily_update_counts(spark, out)
+
+
+def stream_late_update_quarantine(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_late_update_quarantine", run_id)
+    ST.start_quarantine_late_updates(stream_table(spark, root, "rating_updates"), out, ckpt)
+    return ST.read_quarantined_updates(spark, out)
+
+
+def stream_word_frequency(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_word_frequency", run_id)
+    ST.start_running_word_counts(stream_table(spark, root, "titles"), out, ckpt)
+    return ST.read_running_word_counts(spark, out)
+
+
+def stream_actor_credit_counts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    out, ckpt = _stream_folders(spark, "stream_actor_credit_counts", run_id)
+    c = load_catalog(spark, root)
+    ST.start_running_actor_credit_counts(stream_table(spark, root, "credits"), c.titles, c.people, out, ckpt)
+    return ST.read_running_actor_credit_counts(spark, out, c.people)
