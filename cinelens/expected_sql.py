@@ -490,3 +490,32 @@ matched AS (SELECT c.person_id, count(*) AS matches
 SELECT m.person_id, n.person_name, CAST(m.matches * n.people_rows AS BIGINT) AS credit_count
 FROM matched m JOIN names n ON m.person_id = n.person_id
 """
+
+PEOPLE_SHARING_TWO_TITLES = """
+WITH m AS (SELECT DISTINCT title_id, person_id FROM credits)
+SELECT a.person_id AS person_a, b.person_id AS person_b, count(*) AS n_titles
+FROM m a JOIN m b ON a.title_id = b.title_id AND a.person_id < b.person_id
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+# Components by repeated min-label propagation through shared titles.
+COLLABORATION_COMPONENTS = """
+WITH RECURSIVE m AS (SELECT DISTINCT title_id, person_id FROM credits),
+links AS (SELECT a.person_id AS src, b.person_id AS dst FROM m a JOIN m b ON a.title_id = b.title_id),
+walk(person_id, label) AS (
+  SELECT person_id, person_id FROM (SELECT DISTINCT person_id FROM m)
+  UNION
+  SELECT l.dst, w.label FROM walk w JOIN links l ON l.src = w.person_id)
+SELECT person_id, min(label) AS component_id FROM walk GROUP BY person_id
+"""
+
+DISTANCES_FROM_HUB_PERSON = """
+WITH RECURSIVE m AS (SELECT DISTINCT title_id, person_id FROM credits),
+links AS (SELECT DISTINCT a.person_id AS src, b.person_id AS dst FROM m a JOIN m b ON a.title_id = b.title_id
+          WHERE a.person_id <> b.person_id),
+bfs(person_id, distance) AS (
+  SELECT DISTINCT person_id, 0 FROM m WHERE person_id = 'nm0900000042'
+  UNION
+  SELECT l.dst, b.distance + 1 FROM bfs b JOIN links l ON l.src = b.person_id WHERE b.distance < 64)
+SELECT person_id, CAST(min(distance) AS INTEGER) AS distance FROM bfs GROUP BY person_id
+"""

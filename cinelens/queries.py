@@ -14,6 +14,7 @@ import datetime as dt
 import os
 
 from cinelens.plans import analyses as A
+from cinelens.plans import collaboration as C
 from cinelens.plans import estimates as E
 from cinelens.plans import feed as FD
 from cinelens.plans import loading as L
@@ -327,3 +328,21 @@ def stream_actor_credit_counts(spark: SparkSession, root: str, run_id: str | Non
     c = load_catalog(spark, root)
     ST.start_running_actor_credit_counts(stream_table(spark, root, "credits"), c.titles, c.people, out, ckpt)
     return ST.read_running_actor_credit_counts(spark, out, c.people)
+
+
+# Collaboration network.
+
+def co_credit_pairs(spark: SparkSession, root: str, min_titles: int = 2) -> DataFrame:
+    return C.co_credit_pairs(load_catalog(spark, root).credits, min_titles)
+
+
+def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return C.collaboration_components(load_catalog(spark, root).credits)
+
+
+def degrees_of_separation(spark: SparkSession, root: str, source: str = "nm0900000042") -> DataFrame:
+    return C.degrees_of_separation(load_catalog(spark, root).credits, source)
+
+
+def person_pagerank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    return C.person_pagerank(load_catalog(spark, root).credits, damping)
