@@ -498,15 +498,20 @@ FROM m a JOIN m b ON a.title_id = b.title_id AND a.person_id < b.person_id
 GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
-# Components by repeated min-label propagation through shared titles.
+# Components by min-label propagation over links of people sharing a title, keeping one
+# current label per person and continuing while some label still decreases.
 COLLABORATION_COMPONENTS = """
 WITH RECURSIVE m AS (SELECT DISTINCT title_id, person_id FROM credits),
-links AS (SELECT a.person_id AS src, b.person_id AS dst FROM m a JOIN m b ON a.title_id = b.title_id),
-walk(person_id, label) AS (
-  SELECT person_id, person_id FROM (SELECT DISTINCT person_id FROM m)
+links AS (SELECT DISTINCT a.person_id AS src, b.person_id AS dst FROM m a JOIN m b
+          ON a.title_id = b.title_id AND a.person_id <> b.person_id),
+cc(person_id, label) USING KEY (person_id) AS (
+  SELECT DISTINCT person_id, person_id FROM m
   UNION
-  SELECT l.dst, w.label FROM walk w JOIN links l ON l.src = w.person_id)
-SELECT person_id, min(label) AS component_id FROM walk GROUP BY person_id
+  SELECT n.dst, n.label
+  FROM (SELECT l.dst, min(c.label) AS label FROM cc c JOIN links l ON l.src = c.person_id GROUP BY l.dst) n
+       JOIN recurring.cc r ON r.person_id = n.dst
+  WHERE n.label < r.label)
+SELECT person_id, label AS component_id FROM cc
 """
 
 DISTANCES_FROM_HUB_PERSON = """

@@ -15,6 +15,7 @@ import os
 
 from cinelens.plans import analyses as A
 from cinelens.plans import collaboration as C
+from cinelens.plans import duplicates as DU
 from cinelens.plans import estimates as E
 from cinelens.plans import feed as FD
 from cinelens.plans import loading as L
@@ -346,3 +347,7 @@ def degrees_of_separation(spark: SparkSession, root: str, source: str = "nm09000
 
 def person_pagerank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
     return C.person_pagerank(load_catalog(spark, root).credits, damping)
+
+
+def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    return DU.near_duplicate_titles(load_catalog(spark, root).titles, threshold)
