@@ -18,6 +18,7 @@ from cinelens.plans import collaboration as C
 from cinelens.plans import duplicates as DU
 from cinelens.plans import estimates as E
 from cinelens.plans import feed as FD
+from cinelens.plans import learning as ML
 from cinelens.plans import loading as L
 from cinelens.plans import profiles as P
 from cinelens.plans import quality as QC
@@ -351,3 +352,27 @@ def person_pagerank(spark: SparkSession, root: str, damping: float = 0.85) -> Da
 
 def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     return DU.near_duplicate_titles(load_catalog(spark, root).titles, threshold)
+
+
+# Learned models.
+
+def title_type_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return ML.title_type_classifier(load_catalog(spark, root).titles)
+
+
+def rating_regressor(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return ML.rating_regressor(c.titles, c.ratings)
+
+
+def title_word_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    return ML.title_word_embeddings(load_catalog(spark, root).titles)
+
+
+def title_topics(spark: SparkSession, root: str) -> DataFrame:
+    return ML.title_topics(load_catalog(spark, root).titles)
+
+
+def people_role_clusters(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return ML.people_role_clusters(c.credits, c.titles)
