@@ -153,35 +153,48 @@ def parse_requests(requests: DataFrame) -> DataFrame:
                            "show_num", "order_flag")
 
 
+def _group_in(groups: list[str], values: list[tuple]) -> Column:
+    """Rows whose group columns equal one of ``values`` (at most 50 report groups)."""
+    cond = F.lit(False)
+    for v in values:
+        match = F.lit(True)
+        for g, x in zip(groups, v):
+            match = match & (F.col(g) == x)
+        cond = cond | match
+    return cond
+
+
 def request_reports(catalog: Catalog, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(reports, rejected) for stored requests, every valid one served by the same job.
 
-    Only the largest requested n is brought to the driver, to choose the ranking method.
+    The largest cut per report group (at most 50 rows) is brought to the driver to choose the
+    ranking method: groups with usual cuts use the per-group top-k window, and only groups
+    where some request wants more rows than that are numbered after a full sort.
     """
     parsed = parse_requests(requests)
     valid = parsed.where(F.col("reason").isNull()).select("request_id", "scope", "analysis", "direction", "n")
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "request_id", F.col("scope_code").alias("scope"), F.col("analysis_code").alias("analysis"),
         "show_num", "order_flag", "reason")
-    max_n = valid.agg(F.max("n")).first()[0]
-    if max_n is None:
+    groups = ["scope", "analysis", "direction"]
+    # Per group, the largest cut any request asks for; only this small table reaches the driver.
+    cuts = valid.groupBy(*groups).agg(F.max("n").alias("cut")).collect()
+    small = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut <= TOP_K_LIMIT]
+    large = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut > TOP_K_LIMIT]
+    max_small = max([r.cut for r in cuts if r.cut <= TOP_K_LIMIT], default=0)
+    rows = (all_report_rows(catalog)
+            .withColumn("direction", F.explode(F.array(*[F.lit(d) for d in DIRECTIONS]))))
+    ranked = None
+    if small:
+        part = top_n_per_group(rows.where(_group_in(groups, small)), groups, directed_order(), max_small)
+        ranked = part
+    if large:
+        part = number_sorted(rows.where(_group_in(groups, large)), groups, directed_order())
+        ranked = part if ranked is None else ranked.unionByName(part)
+    if ranked is None:
         empty = valid.select("request_id", F.lit(1).alias("place"), F.lit(0.0).alias("measure"),
                              F.lit(None).cast("int").alias("votes"), F.lit(None).cast("string").alias("label"))
         return empty.where(F.lit(False)), rejected
-    groups = ["scope", "analysis", "direction"]
-    wanted = valid.select(*[F.col(g).alias(f"_w{g}") for g in groups]).distinct()
-    wanted_pairs = wanted.select("_wscope", "_wanalysis").distinct()
-    # At most 5 x 5 x 2 distinct triples: a broadcast of fixed size.
-    rows = (all_report_rows(catalog)
-            .join(F.broadcast(wanted_pairs),
-                  (F.col("scope") == F.col("_wscope")) & (F.col("analysis") == F.col("_wanalysis")))
-            .drop("_wscope", "_wanalysis")
-            .withColumn("direction", F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])))
-            .join(F.broadcast(wanted), [F.col(g) == F.col(f"_w{g}") for g in groups], "left_semi"))
-    if max_n <= TOP_K_LIMIT:
-        ranked = top_n_per_group(rows, groups, directed_order(), int(max_n))
-    else:
-        ranked = number_sorted(rows, groups, directed_order())
     # Requests are few (one row each); broadcasting them keeps the ranked rows in place.
     keyed = valid.select("request_id", "n", *[F.col(g).alias(f"_{g}") for g in groups])
     cond = [F.col(g) == F.col(f"_{g}") for g in groups]

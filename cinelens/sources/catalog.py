@@ -10,16 +10,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinelens.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one catalogue table stored under ``root`` as ``<name>.<fmt>``, cast to its schema."""
-    schema = TABLE_SCHEMAS[name]
-    df = spark.read.format(fmt).load(os.path.join(root, f"{name}.{fmt}"))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one catalogue table stored under ``root`` as ``<name>.<fmt>`` under its fixed schema.
+
+    Passing the schema skips schema discovery over the files' footers when the table is bound.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).format(fmt).load(os.path.join(root, f"{name}.{fmt}"))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
