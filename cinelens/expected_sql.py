@@ -524,3 +524,83 @@ bfs(person_id, distance) AS (
   SELECT l.dst, b.distance + 1 FROM bfs b JOIN links l ON l.src = b.person_id WHERE b.distance < 64)
 SELECT person_id, CAST(min(distance) AS INTEGER) AS distance FROM bfs GROUP BY person_id
 """
+
+# Building blocks of the reports.
+SCOPE_ALL = "SELECT * FROM titles"
+SCOPE_SERIES = "SELECT * FROM titles WHERE title_type = 'tvSeries'"
+SCOPE_EPISODES = "SELECT * FROM titles WHERE title_type = 'tvEpisode'"
+SCOPE_MOVIES = "SELECT * FROM titles WHERE title_type = 'movie'"
+SCOPE_SHORTS = "SELECT * FROM titles WHERE title_type = 'short'"
+ACTOR_CREDITS = "SELECT * FROM credits WHERE category = 'actor'"
+
+_CREDITED = """
+credited AS (SELECT c.title_id, c.category, c.person_id, p.person_name, t.title, t.title_type
+             FROM credits c JOIN people p ON c.person_id = p.person_id JOIN titles t ON c.title_id = t.title_id)
+"""
+
+NAMED_ACTORS_ON_MOVIES = f"""
+WITH {_CREDITED.strip()}
+SELECT person_id, person_name FROM credited WHERE category = 'actor' AND title_type = 'movie'
+"""
+
+RATING_VOTES_TITLE = """
+SELECT r.rating, r.votes, t.title FROM ratings r JOIN titles t ON r.title_id = t.title_id
+"""
+
+RATINGS_WITH_SCORE = "SELECT title_id, rating AS score, votes FROM ratings"
+
+ACTOR_CREDITS_WITH_NAMES = """
+SELECT c.title_id, c.person_id, p.person_name FROM credits c JOIN people p ON c.person_id = p.person_id
+WHERE c.category = 'actor'
+"""
+
+NAMED_ACTOR_CREDITS_ON_MOVIES = f"""
+WITH {_CREDITED.strip()}
+SELECT title_id, title, person_id, person_name FROM credited WHERE category = 'actor' AND title_type = 'movie'
+"""
+
+CREDITED_ROWS_PER_PERSON = f"""
+WITH {_CREDITED.strip()}
+SELECT person_id, count(*) AS credit_count, min(person_name) AS person_name FROM credited GROUP BY person_id
+"""
+
+RATED_MOVIES_WITH_TYPE = """
+SELECT r.title_id, r.rating, r.votes, t.title_type, t.title FROM ratings r JOIN titles t ON r.title_id = t.title_id
+WHERE t.title_type = 'movie'
+"""
+
+WORD_FREQUENCY_ALL_TITLES_BY_WORD = f"""
+WITH {TOKENS_CTE.strip()}
+SELECT count(*) AS frequency, word FROM words GROUP BY word
+"""
+
+NAME_PER_CREDITED_PERSON = f"""
+WITH {_CREDITED.strip()}
+SELECT person_id, min(person_name) AS person_name FROM credited GROUP BY person_id
+"""
+
+TITLE_TOKENS_JOINED = f"""
+WITH {TOKENS_CTE.strip()}
+SELECT title_id, CAST(len(tokens) AS INTEGER) AS n_tokens, array_to_string(tokens, '/') AS joined FROM tok
+"""
+
+TITLE_WORDS = f"""
+WITH {TOKENS_CTE.strip()}
+SELECT title_id, word FROM words
+"""
+
+FIRST_100_RATINGS_DESCENDING = """
+SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, title_id) AS INTEGER) AS place, rating, title_id
+FROM ratings ORDER BY place LIMIT 100
+"""
+
+FIRST_100_RATINGS_ASCENDING = """
+SELECT CAST(row_number() OVER (ORDER BY rating ASC NULLS FIRST, title_id) AS INTEGER) AS place, rating, title_id
+FROM ratings ORDER BY place LIMIT 100
+"""
+
+TOP_10_RATED_TITLES = """
+SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, votes NULLS FIRST, title NULLS FIRST) AS INTEGER)
+       AS place, rating, votes, title
+FROM ratings r JOIN titles t ON r.title_id = t.title_id ORDER BY place LIMIT 10
+"""

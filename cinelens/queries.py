@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 import os
 
+from cinelens.functions.scopes import in_scope, with_role
+from cinelens.operators.frequency import count_by
 from cinelens.plans import analyses as A
+from cinelens.plans import blocks as B
 from cinelens.plans import collaboration as C
 from cinelens.plans import duplicates as DU
 from cinelens.plans import estimates as E
@@ -376,3 +379,99 @@ def title_topics(spark: SparkSession, root: str) -> DataFrame:
 def people_role_clusters(spark: SparkSession, root: str) -> DataFrame:
     c = load_catalog(spark, root)
     return ML.people_role_clusters(c.credits, c.titles)
+
+
+# Building blocks of the reports, over the whole catalogue.
+
+def scope_all(spark: SparkSession, root: str) -> DataFrame:
+    return in_scope(load_catalog(spark, root).titles, "all")
+
+
+def scope_series(spark: SparkSession, root: str) -> DataFrame:
+    return in_scope(load_catalog(spark, root).titles, "series")
+
+
+def scope_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return in_scope(load_catalog(spark, root).titles, "episodes")
+
+
+def scope_movies(spark: SparkSession, root: str) -> DataFrame:
+    return in_scope(load_catalog(spark, root).titles, "movies")
+
+
+def scope_shorts(spark: SparkSession, root: str) -> DataFrame:
+    return in_scope(load_catalog(spark, root).titles, "shorts")
+
+
+def filter_credits_by_role(spark: SparkSession, root: str, role: str = "actor") -> DataFrame:
+    return with_role(load_catalog(spark, root).credits, role)
+
+
+def project_columns(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.named_credits_in_scope(c.titles, c.credits, c.people, "actor", "movies").select(
+        "person_id", "person_name")
+
+
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.ratings_with_titles(c.titles, c.ratings).drop("title_id", "title_type")
+
+
+def rename_measure(spark: SparkSession, root: str) -> DataFrame:
+    return load_catalog(spark, root).ratings.withColumnRenamed("rating", "score")
+
+
+def join_credits_people(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.credits_with_names(c.credits, c.people, "actor")
+
+
+def join_credits_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.named_credits_in_scope(c.titles, c.credits, c.people, "actor", "movies").select(
+        "title_id", "title", "person_id", "person_name")
+
+
+def join_counts_names(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.counts_with_names(c.titles, c.credits, c.people)
+
+
+def join_ratings_titles(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.ratings_with_titles(c.titles, c.ratings, "movies")
+
+
+def count_by_key(spark: SparkSession, root: str) -> DataFrame:
+    return count_by(load_catalog(spark, root).credits, "category", "frequency")
+
+
+def count_array_elements(spark: SparkSession, root: str) -> DataFrame:
+    return B.words_counted(load_catalog(spark, root).titles)
+
+
+def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.names_of_credited(c.titles, c.credits, c.people)
+
+
+def tokenize_text(spark: SparkSession, root: str) -> DataFrame:
+    return B.title_tokens_joined(load_catalog(spark, root).titles)
+
+
+def explode_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return B.title_words(load_catalog(spark, root).titles)
+
+
+def sort_descending(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    return B.ratings_sorted(load_catalog(spark, root).ratings, ascending=False, n=n)
+
+
+def sort_ascending(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+    return B.ratings_sorted(load_catalog(spark, root).ratings, ascending=True, n=n)
+
+
+def top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    c = load_catalog(spark, root)
+    return B.rated_titles_top(c.titles, c.ratings, n)
