@@ -604,3 +604,14 @@ SELECT CAST(row_number() OVER (ORDER BY rating DESC NULLS LAST, votes NULLS FIRS
        AS place, rating, votes, title
 FROM ratings r JOIN titles t ON r.title_id = t.title_id ORDER BY place LIMIT 10
 """
+
+TITLE_TERM_WEIGHTS = f"""
+WITH {TOKENS_CTE.strip()},
+d AS (SELECT row_number() OVER () AS rid, title_id, tokens FROM tok WHERE title IS NOT NULL),
+n AS (SELECT count(*) AS n FROM d),
+w AS (SELECT rid, title_id, unnest(tokens) AS word FROM d),
+tf AS (SELECT rid, title_id, word, count(*) AS tf FROM w WHERE word <> '' GROUP BY rid, title_id, word),
+df AS (SELECT word, count(*) AS df FROM tf GROUP BY word)
+SELECT tf.title_id, tf.word, tf.tf * ln((n.n + 1.0) / (df.df + 1.0)) AS weight
+FROM tf JOIN df ON tf.word = df.word CROSS JOIN n
+"""

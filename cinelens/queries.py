@@ -26,6 +26,7 @@ from cinelens.plans import loading as L
 from cinelens.plans import profiles as P
 from cinelens.plans import quality as QC
 from cinelens.plans import reports as R
+from cinelens.plans import search as SE
 from cinelens.sources import deliveries as D
 from cinelens.sources.catalog import load_catalog, stream_table
 from cinelens.streaming import jobs as ST
@@ -475,3 +476,7 @@ def sort_ascending(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
 def top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     c = load_catalog(spark, root)
     return B.rated_titles_top(c.titles, c.ratings, n)
+
+
+def tfidf_title_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return SE.tfidf_title_vectors(load_catalog(spark, root).titles)
