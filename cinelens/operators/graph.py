@@ -11,7 +11,8 @@ route every message through titles:
 - distances: breadth-first search, one title hop and one person hop per level;
 - PageRank with pair weights w(a, b) = shared titles: the weighted sum over neighbours
   equals, per person, the sum over their titles of the title's total minus their own share,
-  so each iteration is two aggregations over the membership table.
+  so each iteration is a per-title window sum and a per-person aggregation over the
+  membership table.
 
 Iterative state is checkpointed to the reliable checkpoint folder every round, which cuts
 the lineage and lets a lost executor cost at most one round. Only scalars (a changed flag,
@@ -20,7 +21,7 @@ a convergence measure) come back to the driver between rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelens.workspace import ensure_checkpoint_dir
@@ -92,37 +93,46 @@ def bfs_distances(edges: DataFrame, source: str, max_levels: int = 1000) -> Data
     return visited.select("person_id", F.col("distance").cast("int"))
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-                      max_iter: int = 300) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
+                      max_iter: int = 400, check_every: int = 5) -> DataFrame:
     """(person_id, rank) for the graph with w(a, b) = number of titles a and b share.
 
     Solves r(v) = (1-d)/N + d * sum_a r(a) w(a,v)/W(a) + d * D/N, where W(a) is a's total
-    weight and D the rank held by people with W = 0, by power iteration until the largest
-    relative change of a rank is below ``tolerance``.
+    weight and D the rank held by people with W = 0, by power iteration. With
+    x(a) = r(a)/W(a) and T(t) the sum of x over title t's people, the weighted sum for v is
+    the sum over v's titles of T(t) - x(v), so an iteration is one window sum per title and
+    one aggregation per person over the membership table, and it reads the previous ranks
+    once. Every ``check_every`` iterations the ranks are written to the reliable checkpoint
+    folder (cutting the lineage) and the largest relative change since the last check is
+    measured; iteration stops below ``tolerance``, which leaves an error of about twice that.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     cast_size = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("_k"))
     weighted = edges.join(cast_size, "title_id")
-    people = weighted.groupBy("person_id").agg(F.sum(F.col("_k") - 1).alias("W")).checkpoint(eager=True)
-    links = weighted.where(F.col("_k") > 1).select("title_id", "person_id").checkpoint(eager=True)
+    people = (weighted.groupBy("person_id").agg(F.sum(F.col("_k") - 1).alias("W"))
+              .checkpoint(eager=True))
+    links = (weighted.where(F.col("_k") > 1).select("title_id", "person_id")
+             .join(people, "person_id").checkpoint(eager=True))
     n = people.count()
-    ranks = people.select("person_id", "W", F.lit(1.0 / n).alias("r"))
-    dangling = people.where(F.col("W") == 0).count() / n
-    for _ in range(max_iter):
-        share = F.when(F.col("W") > 0, F.col("r") / F.col("W")).otherwise(F.lit(0.0))
-        shares = ranks.select("person_id", share.alias("x"))
-        title_total = links.join(shares, "person_id").groupBy("title_id").agg(F.sum("x").alias("T"))
-        incoming = (links.join(title_total, "title_id").join(shares, "person_id")
-                    .groupBy("person_id").agg(F.sum(F.col("T") - F.col("x")).alias("inc")))
-        new_r = (F.lit((1 - damping) / n + damping * dangling / n)
-                 + F.lit(damping) * F.coalesce(F.col("inc"), F.lit(0.0)))
-        updated = (ranks.join(incoming, "person_id", "left")
-                   .select("person_id", "W", new_r.alias("r"), F.col("r").alias("_old"))
-                   .checkpoint(eager=True))
-        delta, dangling = updated.agg(
-            F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r")),
-            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("r"))), F.lit(0.0))).first()
-        ranks = updated.drop("_old")
-        if delta is None or delta < tolerance:
-            break
+    # People with W = 0 receive nothing, so at the solution each holds (1-d)/(N - d*n0) and
+    # together they hold D = n0 (1-d)/(N - d*n0); using D from the start is exact.
+    n_dangling = people.where(F.col("W") == 0).count()
+    base = (1 - damping) / (n - damping * n_dangling)
+    ids = people.select("person_id")
+    ranks = ids.withColumn("r", F.lit(1.0 / n))
+    checked = ranks
+    per_title = Window.partitionBy("title_id")
+    for it in range(1, max_iter + 1):
+        shares = links.join(ranks, "person_id").select("title_id", "person_id", (F.col("r") / F.col("W")).alias("x"))
+        flows = shares.select("person_id", (F.sum("x").over(per_title) - F.col("x")).alias("flow"))
+        inflow = flows.groupBy("person_id").agg(F.sum("flow").alias("inflow"))
+        ranks = ids.join(inflow, "person_id", "left").select(
+            "person_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"))
+        if it % check_every == 0 or it == max_iter:
+            ranks = ranks.checkpoint(eager=True)
+            delta = (ranks.join(checked.withColumnRenamed("r", "_old"), "person_id")
+                     .agg(F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r"))).first()[0])
+            checked = ranks
+            if delta is None or delta < tolerance:
+                break
     return ranks.select("person_id", F.col("r").alias("rank"))

@@ -12,12 +12,18 @@ task saw, so the summed counters underestimate by at most T/(k+1) overall.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The summary functions below run in Python workers; shipping them by value means the
+# workers need pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce_counters(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: keep at most k counters, subtracting the (k+1)-th largest count."""
