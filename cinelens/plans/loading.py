@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,14 +81,27 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, load_root: str, run_i
     """
     run = run_id or uuid.uuid4().hex
     pending = pending_lines(spark, lines, load_root)
-    if pending.limit(1).count() == 0:
-        return file_counts(pending)
-    stage_run(pending, load_root, run, quarantine)
-    commit_run(pending, load_root, run)
+    # Parsing is per-line work: spread a delivery that arrives in fewer splits than there are
+    # cores, and keep the run's lines for its six writes instead of reading them six times.
+    cores = spark.sparkContext.defaultParallelism
+    if pending.rdd.getNumPartitions() < cores:
+        pending = pending.repartition(cores)
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if pending.limit(1).count() == 0:
+            return _empty_counts(spark)
+        stage_run(pending, load_root, run, quarantine)
+        commit_run(pending, load_root, run)
+    finally:
+        pending.unpersist()
     done = spark.read.parquet(os.path.join(load_root, COMMITS, f"_run={run}"))
     return done.select("file_path", "table_name", "rows_loaded")
 
 
+def _empty_counts(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "file_path string, table_name string, rows_loaded long")
+
+
 def loaded_table(spark: SparkSession, load_root: str, table: str) -> DataFrame | None:
     """The rows of a loaded table from committed runs only, or None before any commit."""
     done = committed_files(spark, load_root)
