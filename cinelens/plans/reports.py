@@ -28,6 +28,9 @@ from cinelens.operators.ranking import TOP_K_LIMIT, measure_order, number_sorted
 from cinelens.plans import analyses as A
 from cinelens.sources.catalog import Catalog
 
+# Valid requests up to this number are broadcast to the ranked rows; more use a shuffle join.
+MAX_BROADCAST_REQUESTS = 100_000
+
 DEFAULT_N = {"words": 30, "actors": 10, "producers": 10, "directors": 10, "ratings": 10}
 DIRECTIONS = ("desc", "asc")
 REPORT_COLUMNS = ["place", "measure", "votes", "label"]
@@ -178,7 +181,7 @@ def request_reports(catalog: Catalog, requests: DataFrame) -> tuple[DataFrame, D
         "show_num", "order_flag", "reason")
     groups = ["scope", "analysis", "direction"]
     # Per group, the largest cut any request asks for; only this small table reaches the driver.
-    cuts = valid.groupBy(*groups).agg(F.max("n").alias("cut")).collect()
+    cuts = valid.groupBy(*groups).agg(F.max("n").alias("cut"), F.count(F.lit(1)).alias("requests")).collect()
     small = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut <= TOP_K_LIMIT]
     large = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut > TOP_K_LIMIT]
     max_small = max([r.cut for r in cuts if r.cut <= TOP_K_LIMIT], default=0)
@@ -195,10 +198,12 @@ def request_reports(catalog: Catalog, requests: DataFrame) -> tuple[DataFrame, D
         empty = valid.select("request_id", F.lit(1).alias("place"), F.lit(0.0).alias("measure"),
                              F.lit(None).cast("int").alias("votes"), F.lit(None).cast("string").alias("label"))
         return empty.where(F.lit(False)), rejected
-    # Requests are few (one row each); broadcasting them keeps the ranked rows in place.
     keyed = valid.select("request_id", "n", *[F.col(g).alias(f"_{g}") for g in groups])
+    # Requests are usually few; broadcast them only when their number is checked small.
+    if sum(r.requests for r in cuts) <= MAX_BROADCAST_REQUESTS:
+        keyed = F.broadcast(keyed)
     cond = [F.col(g) == F.col(f"_{g}") for g in groups]
-    reports = (ranked.join(F.broadcast(keyed), cond)
+    reports = (ranked.join(keyed, cond)
                .where(F.col("place") <= F.col("n"))
                .select("request_id", "place", "measure", "votes", "label"))
     return reports, rejected
