@@ -30,6 +30,8 @@ from cinelens.sources.catalog import Catalog
 
 # Valid requests up to this number are broadcast to the ranked rows; more use a shuffle join.
 MAX_BROADCAST_REQUESTS = 100_000
+# Rows of one request written by one task at most.
+WRITE_CHUNK_ROWS = 1_000_000
 
 DEFAULT_N = {"words": 30, "actors": 10, "producers": 10, "directors": 10, "ratings": 10}
 DIRECTIONS = ("desc", "asc")
@@ -217,7 +219,11 @@ def run_report_requests(catalog: Catalog, requests: DataFrame, out_dir: str) ->
     """
     reports, rejected = request_reports(catalog, requests)
     reports_path = os.path.join(out_dir, "reports")
-    reports.write.mode("overwrite").partitionBy("request_id").parquet(reports_path)
+    # Chunks of a million places keep each request's rows in few files, while a very long
+    # report still spreads over several tasks.
+    chunk = F.floor((F.col("place") - 1) / WRITE_CHUNK_ROWS)
+    (reports.repartition("request_id", chunk)
+     .write.mode("overwrite").partitionBy("request_id").parquet(reports_path))
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
     out = catalog.spark.read.parquet(reports_path)
     return out.select(F.col("request_id").cast("long"), "place", "measure", "votes", "label")
