@@ -135,4 +135,6 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
             checked = ranks
             if delta is None or delta < tolerance:
                 break
-    return ranks.select("person_id", F.col("r").alias("rank"))
+    # The solution sums to 1; dividing by the total removes the mass error left by stopping.
+    total = ranks.agg(F.sum("r")).first()[0]
+    return ranks.select("person_id", (F.col("r") / F.lit(total)).alias("rank"))

@@ -47,10 +47,9 @@ def _dense_pagerank(root: str, d: float = 0.85):
     n = len(people)
     w = np.zeros((n, n))
     for members in by_title.values():
-        for a in members:
-            for b in members:
-                if a != b:
-                    w[a, b] += 1
+        idx = np.array(members)
+        w[np.ix_(idx, idx)] += 1
+    np.fill_diagonal(w, 0)
     total = w.sum(axis=1)
     r = np.full(n, 1.0 / n)
     for _ in range(1000):
@@ -65,8 +64,9 @@ def _dense_pagerank(root: str, d: float = 0.85):
     return dict(zip(people, r))
 
 
-def test_pagerank_matches_dense_solution(spark):
-    root = data_root("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_pagerank_matches_dense_solution(spark, scale):
+    root = data_root(scale)
     exact = _dense_pagerank(root)
     got = {r.person_id: r.rank for r in Q.person_pagerank(spark, root).collect()}
     assert set(got) == set(exact)
