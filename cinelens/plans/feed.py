@@ -47,8 +47,8 @@ def upsert_ratings(ratings: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def write_upserted_ratings(ratings: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Write the merged ratings table to ``path`` (a new version) and return it."""
-    upsert_ratings(ratings, updates).write.mode("overwrite").parquet(path)
+    """Write the merged ratings table to ``path`` (a new folder; never replaced) and return it."""
+    upsert_ratings(ratings, updates).write.mode("errorifexists").parquet(path)
     return ratings.sparkSession.read.parquet(path).select("title_id", "rating", "votes", "updated_at")
 
 

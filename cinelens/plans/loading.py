@@ -59,7 +59,11 @@ def pending_lines(spark: SparkSession, lines: DataFrame, load_root: str) -> Data
 
 
 def stage_run(lines: DataFrame, load_root: str, run_id: str, quarantine: bool = True) -> None:
-    """Write the parsed rows (and quarantined lines) of ``lines`` under run ``run_id``, uncommitted."""
+    """Write the parsed rows (and quarantined lines) of ``lines`` under run ``run_id``, uncommitted.
+
+    Only this run's own ``_run=<run_id>`` folders are written; redoing a stopped run with
+    the same id replaces what that run left, and nothing of any other run.
+    """
     for table in DELIVERY_TABLES:
         rows = parse_delivered(lines, table)
         rows.write.mode("overwrite").parquet(os.path.join(load_root, table, f"_run={run_id}"))

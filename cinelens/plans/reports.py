@@ -125,8 +125,8 @@ def report_matrix(catalog: Catalog) -> DataFrame:
 
 
 def write_report_matrix(catalog: Catalog, path: str) -> DataFrame:
-    """Write the fifty reports to one table (partitioned by scope and analysis) and return it."""
-    report_matrix(catalog).write.mode("overwrite").partitionBy("scope", "analysis").parquet(path)
+    """Write the fifty reports to one new table (partitioned by scope and analysis) and return it."""
+    report_matrix(catalog).write.mode("errorifexists").partitionBy("scope", "analysis").parquet(path)
     out = catalog.spark.read.parquet(path)
     return out.select("scope", "analysis", "direction", *REPORT_COLUMNS)
 
@@ -214,8 +214,8 @@ def request_reports(catalog: Catalog, requests: DataFrame) -> tuple[DataFrame, D
 def run_report_requests(catalog: Catalog, requests: DataFrame, out_dir: str) -> DataFrame:
     """Serve all stored requests in one run; reports go under their request id, rejects aside.
 
-    Writes ``out_dir/reports`` (partitioned by request_id) and ``out_dir/rejected``, and
-    returns the written reports.
+    Writes ``out_dir/reports`` (partitioned by request_id) and ``out_dir/rejected``, which
+    must not exist yet, and returns the written reports.
     """
     reports, rejected = request_reports(catalog, requests)
     reports_path = os.path.join(out_dir, "reports")
@@ -223,8 +223,8 @@ def run_report_requests(catalog: Catalog, requests: DataFrame, out_dir: str) ->
     # report still spreads over several tasks.
     chunk = F.floor((F.col("place") - 1) / WRITE_CHUNK_ROWS)
     (reports.repartition("request_id", chunk)
-     .write.mode("overwrite").partitionBy("request_id").parquet(reports_path))
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+     .write.mode("errorifexists").partitionBy("request_id").parquet(reports_path))
+    rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejected"))
     out = catalog.spark.read.parquet(reports_path)
     return out.select(F.col("request_id").cast("long"), "place", "measure", "votes", "label")
 

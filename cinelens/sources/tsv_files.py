@@ -28,8 +28,11 @@ def read_catalog_tsv(spark: SparkSession, folder: str, name: str, **options) ->
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
-    """Write a table as tab-separated text with a header, keeping values byte for byte."""
-    (df.write.mode("overwrite")
+    """Write a table as tab-separated text with a header, keeping values byte for byte.
+
+    The target must not exist yet; an existing folder is never replaced.
+    """
+    (df.write.mode("errorifexists")
        .option("sep", "\t").option("header", "true")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))

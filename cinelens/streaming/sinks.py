@@ -15,7 +15,11 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder; a replay of the batch overwrites it."""
+    """Write one micro-batch's rows to their own folder; a replay of the batch overwrites it.
+
+    Only the folder this sink names for the batch is ever replaced, and a replayed batch
+    carries the same rows, so nothing else under ``path`` is touched.
+    """
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
