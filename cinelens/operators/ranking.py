@@ -2,8 +2,8 @@
 
 Small cuts (the usual report sizes) use ``orderBy().limit()``, which Spark runs as a
 per-partition top-k followed by a merge of at most n rows per partition, and per-group
-cuts use ``row_number() <= n`` over a partitioned window, which Spark pre-limits on each
-partition before the shuffle. A very large cut (a request for "all rows") would push the
+cuts up to Spark's window group-limit threshold use ``row_number() <= n`` over a
+partitioned window, which Spark pre-limits on each partition before the shuffle. A very large cut (a request for "all rows") would push the
 whole table through one task that way, so it is numbered instead after a range-partitioned
 sort: each partition numbers its own rows and adds the row counts of the partitions before
 it, taken from a table with one row per partition.
@@ -52,12 +52,22 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, place: str = "place")
     return numbered.where(F.col(place) <= n)
 
 
+def group_limit_threshold(spark) -> int:
+    """The largest per-group cut Spark pre-limits on each partition before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+
+
 def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int,
                     place: str = "place") -> DataFrame:
-    """The first ``n`` rows of each group in ``order``, numbered within the group."""
+    """The first ``n`` rows of each group in ``order``, numbered within the group.
+
+    Up to Spark's window group-limit threshold the cut is a window that Spark limits per
+    partition before the shuffle; a larger cut would sort a whole group in one task, so it
+    is numbered after a range-partitioned sort instead.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
-    if n <= TOP_K_LIMIT:
+    if n <= group_limit_threshold(df.sparkSession):
         w = Window.partitionBy(*groups).orderBy(*order)
         ranked = df.withColumn(place, F.row_number().over(w).cast("int"))
         return ranked.where(F.col(place) <= n)

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from cinelens.functions.scopes import (
     ANALYSES, ANALYSIS_CODES, ROLE_OF_ANALYSIS, SCOPE_CODES, SCOPES, check_analysis, check_scope,
 )
-from cinelens.operators.ranking import TOP_K_LIMIT, measure_order, number_sorted, tie_order, top_n, \
-    top_n_per_group
+from cinelens.operators.ranking import group_limit_threshold, measure_order, number_sorted, tie_order, \
+    top_n, top_n_per_group
 from cinelens.plans import analyses as A
 from cinelens.sources.catalog import Catalog
 
@@ -184,9 +184,10 @@ def request_reports(catalog: Catalog, requests: DataFrame) -> tuple[DataFrame, D
     groups = ["scope", "analysis", "direction"]
     # Per group, the largest cut any request asks for; only this small table reaches the driver.
     cuts = valid.groupBy(*groups).agg(F.max("n").alias("cut"), F.count(F.lit(1)).alias("requests")).collect()
-    small = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut <= TOP_K_LIMIT]
-    large = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut > TOP_K_LIMIT]
-    max_small = max([r.cut for r in cuts if r.cut <= TOP_K_LIMIT], default=0)
+    limit = group_limit_threshold(catalog.spark)
+    small = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut <= limit]
+    large = [(r.scope, r.analysis, r.direction) for r in cuts if r.cut > limit]
+    max_small = max([r.cut for r in cuts if r.cut <= limit], default=0)
     rows = (all_report_rows(catalog)
             .withColumn("direction", F.explode(F.array(*[F.lit(d) for d in DIRECTIONS]))))
     ranked = None

@@ -44,3 +44,11 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same(job(spark, root), root, sql)
+
+
+def test_large_per_group_cut_is_numbered_exactly(spark):
+    from cinelens.plans.profiles import top_words_per_scope
+    from cinelens.sources.catalog import load_catalog
+    root = data_root("sf0.01")
+    got = top_words_per_scope(load_catalog(spark, root).titles, 2000)
+    assert_same(got, root, S.TOP_30_WORDS_PER_SCOPE.replace("place <= 30", "place <= 2000"))
