@@ -45,3 +45,13 @@ def test_word_report_uses_native_tokenizer(spark):
     plan = plan_text(Q.top_words_all_titles(spark, data_root("sf0.01")))
     assert "split(" in plan and "lower(" in plan
     assert "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("job,tables", [
+    (Q.credit_counts_by_role_and_scope, ("titles", "people", "credits")),
+    (Q.word_frequency_by_scope, ("titles",)),
+], ids=lambda v: getattr(v, "__name__", "tables"))
+def test_all_scopes_scan_each_table_once(spark, job, tables):
+    plan = job(spark, data_root("sf0.01"))._jdf.queryExecution().sparkPlan().toString()
+    for table in tables:
+        assert plan.count(f"{table}.parquet") == 1, table
