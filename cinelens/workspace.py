@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,3 +58,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     if not spark.sparkContext.getCheckpointDir():
         checkpoint_root(spark)
+
+
+class Staging:
+    """Intermediate tables of one run of one job, written as Parquet to the shared checkpoint folder.
+
+    Writing a table and reading it back cuts its lineage, so a lost executor costs a reread, and
+    gives Spark its real size when it chooses joins.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = job_folder(spark, job)
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` and return the stored table."""
+        path = f"{self.root}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_last(self, n: int) -> None:
+        """Delete all but the last ``n`` tables that this object wrote."""
+        old, self.paths = self.paths[:-n], self.paths[-n:]
+        for path in old:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
