@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, co
 
 def documents(spark, texts):
     """Documents with these texts, with columns that clash with names the operators use inside."""
-    return spark.createDataFrame([(i, t, "en", f"s{i % 3}", len(t or ""), "x", "y", 1) for i, t in texts], SCHEMA)
+    return spark.createDataFrame([(i, t, "en", f"s{(i or 0) % 3}", len(t or ""), "x", "y", 1) for i, t in texts], SCHEMA)
 
 
 def prose(rng, n, words=400):
@@ -148,8 +148,10 @@ def test_sparse_sites_lean_to_the_corpus(spark):
     rows = [(i, t if s == "large" else "| $$$ " * 30, la, s) for i, t, la, s in rows]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([(i, int("$" not in t)) for i, t, _, _ in rows[:200]], "doc_id long, quality int")
-    site = {r.source: r.site_quality for r in with_quality(docs, labels).select("source", "site_quality").distinct().collect()}
-    assert 0.4 < site["small"] < site["large"] < 0.95
+    rows = with_quality(docs, labels).collect()
+    site, mean = {r.source: r.site_quality for r in rows}, sum(r.evidence for r in rows) / len(rows)
+    # Ten bad documents against a prior that weighs twenty, once for the host and once for its path.
+    assert abs(site["small"] - mean * (20 / 30) ** 2) < 0.01 and site["large"] > mean
 
 
 def test_toxicity_on_held_out_documents(spark):
