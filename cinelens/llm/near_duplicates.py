@@ -88,21 +88,19 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         .mapInArrow(sets, "set_id long, shingles array<long>").dropDuplicates(["set_id"])
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids with 100 * intersection >= percent * union on the full sets."""
+def intersections(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, n_a, n_b, both): sizes of the full sets of each pair (a, b) and of their intersection."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            pairs = [(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(batch["x"], batch["y"])]
+            counts = {"n_a": [len(x) for x, _ in pairs], "n_b": [len(y) for _, y in pairs],
+                      "both": [len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs]}
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], **{k: pa.array(v, pa.int64()) for k, v in counts.items()}})
 
     return pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b") \
-        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, n_a long, n_b long, both long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -147,25 +145,29 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
         return pairs.select("a", "b").distinct().join(keys("a"), "a").join(keys("b"), "b").where(
             F.size(F.array_intersect("keys_a", "keys_b")) >= least).select("a", "b")
 
-    # intersection / union >= p / 100 means intersection >= p * (both sizes) / (100 + p).
-    possible = (F.least("common", "common_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
-
-    pivots = lists.groupBy("key").agg(F.max_by(F.struct(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b")),
-                                               F.struct("weight", "set_id")).alias("pivot")).select("key", "pivot.*")
-    stars = stage.write(colliding(lists.withColumnRenamed("set_id", "a").join(pivots, "key").where(possible & (F.col("a") != F.col("b")))))
-    links = stage.write(confirmed(stars, sets, percent))
+    pivots = lists.groupBy("key").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("b"))
+    stars = stage.write(intersections(
+        lists.join(pivots, "key").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct(), sets))
+    alike = F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent
+    links = stars.where(alike).select("a", "b")
 
     groups = stage.write(connected_components(links))
     placed = lists.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left") \
-        .select("key", "set_id", "n", "common", F.coalesce("component", "set_id").alias("component"))
+        .select("key", F.col("set_id").alias("a"), "n", "common", F.coalesce("component", "set_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    left = stage.write(placed.join(mixed.select("key"), "key").withColumnRenamed("set_id", "a"))
-    right = left.select("key", F.col("a").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"),
-                        F.col("component").alias("component_b"))
-    across = left.join(right, "key").where(possible & (F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b")))
-    unseen = colliding(across).join(
-        stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = stage.write(confirmed(unseen, sets, percent))
+    # What two entries share is in the pivot of their list or not, which bounds it by what each shares with the pivot.
+    own = F.col("a") == F.col("b")
+    left = stage.write(placed.join(mixed.select("key"), "key").join(pivots, "key")
+                       .join(stars.select("a", "b", "both"), ["a", "b"], "left")
+                       .select("key", "a", "n", "component", F.when(own, F.col("n")).otherwise(F.col("both")).alias("inside"),
+                               F.when(own, 0).otherwise(F.col("common") - F.col("both")).alias("outside")))
+    right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("a", "n", "component", "inside", "outside")])
+    bound = F.least("inside", "inside_b") + F.least("outside", "outside_b")
+    # intersection / union >= p / 100 means intersection >= p * (both sizes) / (100 + p).
+    across = left.join(right, "key").where(
+        (F.col("a") < F.col("a_b")) & (F.col("component") != F.col("component_b"))
+        & (bound * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)).select("a", F.col("a_b").alias("b"))
+    more = stage.write(intersections(colliding(across), sets).where(alike).select("a", "b"))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -130,10 +130,10 @@ def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edge[::2].tolist(), (edge[1::2] - 1).tolist()))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 4_000_000) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1_000_000) -> DataFrame:
     """Take out every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
-    Adds to ``docs`` (text, ...) the columns n_bytes, n_removed, n_spans (maximal removed runs) and kept
+    Adds to ``docs`` (doc_id, text, ...) the columns n_bytes, n_removed, n_spans (maximal removed runs) and kept
     (the remaining bytes, binary, as a run may end within a character), replacing such columns. Texts are
     taken as UTF-8 and judged as they come, not by what is left; no string crosses texts. Null texts count
     as empty. Rows that repeat a text repeat all its strings, so nothing of them stays if they are long enough.
@@ -141,7 +141,7 @@ def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 4_000
     if length <= ANCHOR:
         raise ValueError(f"length must be more than {ANCHOR}")
     stage = Staging(docs.sparkSession, "repeats")
-    long_texts = docs.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("doc"), "text")
+    long_texts = docs.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("doc"), "doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +153,8 @@ def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 4_000
                                        "slice": np.array(names, np.uint64).view(np.int64), "first": first, "last": last})
 
     # Copies of a text are one text, in which every window is repeated.
-    texts = stage.write(long_texts.groupBy("doc").agg(F.count("*").alias("copies")))
-    found = stage.write(long_texts.mapInArrow(cut, "doc long, anchor long, slice long, first long, last long"))
+    texts = stage.write(long_texts.groupBy("doc").agg(F.count("*").alias("copies"), F.min("doc_id").alias("owner")))
+    found = stage.write(long_texts.select("doc", "text").mapInArrow(cut, "doc long, anchor long, slice long, first long, last long"))
     distinct = stage.write(found.groupBy("anchor", "slice").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("at")))
     varied = distinct.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
@@ -163,8 +163,8 @@ def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 4_000
     size = F.col("last") - F.col("first") + length
     shards = 1 + (open_slices.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0] // shard_bytes)
     shard = F.pmod("anchor", F.lit(shards)).alias("shard")
-    parts = stage.write(open_slices.groupBy(shard).agg(F.ceil(F.sum(size) / (4 * shard_bytes)).alias("parts")))
-    wanted = open_slices.groupBy("doc").agg(F.collect_list(F.struct("anchor", "slice", "first", "last")).alias("slices"))
+    parts = stage.write(open_slices.groupBy(shard).agg(F.ceil(F.sum(size) / (2 * shard_bytes)).alias("parts")))
+    wanted = open_slices.groupBy("doc").agg(F.collect_list(F.struct("anchor", "slice", "first", "last")).alias("slices")).join(texts, "doc")
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,14 +175,14 @@ def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 4_000
                                        "bytes": pa.array([raw[p["first"]:p["last"] + length] for p in places], pa.binary())})
 
     def search(group: pa.Table) -> pa.Table:
-        group = group.group_by(["anchor", "slice"]).aggregate([("bytes", "min")])  # copies of a text bring a slice again
+        group = group.group_by(["anchor", "slice"]).aggregate([("bytes", "min")])  # a repeated row brings a slice again
         rows = [(a, s, x, y) for a, s, flags in zip(group["anchor"].to_pylist(), group["slice"].to_pylist(),
                                                     repeated_windows(group["bytes_min"].to_pylist(), length)) for x, y in runs(flags)]
         a, s, x, y = zip(*rows) if rows else ((), (), (), ())
         return pa.table({k: pa.array(v, pa.int64()) for k, v in (("anchor", a), ("slice", s), ("from", x), ("to", y))})
 
     # Part i meets part j in the group (smaller, larger) of the two.
-    pieces = long_texts.join(wanted, "doc").select("text", "slices").mapInArrow(take, "anchor long, slice long, bytes binary") \
+    pieces = long_texts.join(wanted, "doc").where(F.col("doc_id").eqNullSafe(F.col("owner"))).select("text", "slices").mapInArrow(take, "anchor long, slice long, bytes binary") \
         .withColumn("shard", shard).join(parts, "shard").withColumn("i", F.pmod("slice", "parts"))
     meeting = pieces.withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))) \
         .withColumns({"low": F.least("i", "j"), "high": F.greatest("i", "j")})

@@ -86,7 +86,7 @@ def test_shared_lines_equal_rule(spark):
     assert without_shared_lines(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("shard_bytes", [500, 4_000_000])
+@pytest.mark.parametrize("shard_bytes", [500, 1_000_000])
 def test_repeats_equal_brute_force(spark, shard_bytes):
     rng = random.Random(5)
     letter = lambda n: "".join(rng.choice("abcdé fgh") for _ in range(n))
