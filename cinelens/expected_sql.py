@@ -403,7 +403,7 @@ def _parsed_delivery(table: str) -> str:
     for i, (name, kind) in enumerate(_DELIVERY_COLUMNS[table], start=1):
         piece = f"p[{i}]"
         rest = f"array_to_string(p[{i}:], chr(9))"
-        never_closes = f"(starts_with({piece}, '\"') AND strpos(substr({rest}, 2), '\"') = 0)"
+        never_closes = f"(starts_with({piece}, '\"') AND strpos(substr({piece}, 2), '\"') = 0 AND NOT regexp_matches(substr({rest}, 2), '\"(\\t|\\z)'))"
         closed = f"(starts_with({piece}, '\"') AND length({piece}) >= 2 AND ends_with({piece}, '\"'))"
         value = (f"NULLIF(CASE WHEN {opened} THEN NULL WHEN {never_closes} THEN substr({rest}, 2) "
                  f"WHEN {closed} THEN substr({piece}, 2, length({piece}) - 2) ELSE {piece} END, '')")

@@ -21,8 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_FORM = "^-?[0-9]+$"
-DECIMAL_FORM = "^-?[0-9]+(\\.[0-9]+)?$"
+INTEGER_FORM = "^-?[0-9]+\\z"
+DECIMAL_FORM = "^-?[0-9]+(\\.[0-9]+)?\\z"
+
+# In the text after a field's first tab, only a quote before a tab or the end of the line closes the field.
+CLOSING_QUOTE = '"(\t|\\z)'
 
 
 def strip_carriage_return(line: Column) -> Column:
@@ -52,7 +55,8 @@ def fields(line: Column, width: int) -> list[Column]:
         piece = F.get(parts, i)
         starts_quoted = piece.startswith('"')
         rest_after_quote = F.substr(_rest_from(line, i), F.lit(2))
-        never_closes = starts_quoted & (F.instr(rest_after_quote, '"') == 0)
+        never_closes = (starts_quoted & (F.instr(F.substr(piece, F.lit(2)), '"') == 0)
+                        & ~rest_after_quote.rlike(CLOSING_QUOTE))
         closed = starts_quoted & (F.length(piece) >= 2) & piece.endswith('"')
         value = (F.when(opened_before, F.lit(None).cast("string"))
                  .when(never_closes, rest_after_quote)

@@ -5,9 +5,7 @@ would emit every pair of people on every title, quadratic in cast size; instead
 operators work on the membership table itself, one row per distinct (title, person), and
 route every message through titles:
 
-- components: a person's label is the smallest id reachable so far; each round a title
-  takes the smallest label of its people and each person the smallest label of its titles,
-  then labels jump to their label's label (pointer jumping) to shorten chains;
+- components: each person is linked to the smallest person id of each of their titles;
 - distances: breadth-first search, one title hop and one person hop per level;
 - PageRank with pair weights w(a, b) = shared titles: the weighted sum over neighbours
   equals, per person, the sum over their titles of the title's total minus their own share,
@@ -21,11 +19,15 @@ a convergence measure) come back to the driver between rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelens.operators.components import connected_components
 from cinelens.workspace import ensure_checkpoint_dir
 
+
 def memberships(credits: DataFrame) -> DataFrame:
     """Distinct (title_id, person_id) pairs: the bipartite collaboration graph."""
     return credits.select("title_id", "person_id").distinct()
@@ -49,29 +51,15 @@ def co_membership_pairs(edges: DataFrame, min_shared: int = 2) -> DataFrame:
     return counts.where(F.col("n_titles") >= min_shared)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def network_components(edges: DataFrame) -> DataFrame:
     """(person_id, component_id): the smallest person id of each person's component."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        title_labels = edges.join(labels, "person_id").groupBy("title_id").agg(F.min("label").alias("tlabel"))
-        offered = edges.join(title_labels, "title_id").groupBy("person_id").agg(F.min("tlabel").alias("offer"))
-        moved = labels.join(offered, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        targets = moved.select(F.col("person_id").alias("_target"), F.col("label").alias("_target_label"))
-        jumped = moved.join(targets, F.col("label") == F.col("_target"), "left").select(
-            "person_id", F.least("label", F.coalesce("_target_label", "label")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "person_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("person_id", F.col("label").alias("component_id"))
+    hubs = edges.groupBy("title_id").agg(F.min("person_id").alias("hub"))
+    groups = connected_components(edges.join(hubs, "title_id").select("person_id", "hub"), "person_id", "hub")
+    return edges.select("person_id").distinct().join(groups, F.col("person_id") == F.col("id"), "left").select(
+        "person_id", F.coalesce("component", "person_id").alias("component_id"))
 
 
-def bfs_distances(edges: DataFrame, source: str, max_levels: int = 1000) -> DataFrame:
+def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
     """(person_id, distance): least number of shared-title hops from ``source``; reachable only."""
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint(eager=True)
@@ -79,7 +67,7 @@ def bfs_distances(edges: DataFrame, source: str, max_levels: int = 1000) -> Data
     visited = frontier.withColumn("distance", F.lit(0)).checkpoint(eager=True)
     seen_titles = edges.limit(0).select("title_id")
     frontier = visited.select("person_id")
-    for level in range(1, max_levels + 1):
+    for level in count(1):
         titles = edges.join(frontier, "person_id", "left_semi").select("title_id").distinct() \
             .join(seen_titles, "title_id", "left_anti")
         reached = edges.join(titles, "title_id", "left_semi").select("person_id").distinct() \
@@ -135,6 +123,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
             checked = ranks
             if delta is None or delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"PageRank is not within {tolerance} after {max_iter} iterations")
     # The solution sums to 1; dividing by the total removes the mass error left by stopping.
     total = ranks.agg(F.sum("r")).first()[0]
     return ranks.select("person_id", (F.col("r") / F.lit(total)).alias("rank"))

@@ -48,8 +48,7 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, place: str = "place")
         cut = df.orderBy(*order).limit(n)
         w = Window.orderBy(*order)
         return cut.select(F.row_number().over(w).cast("int").alias(place), "*")
-    numbered = number_sorted(df, [], order, place)
-    return numbered.where(F.col(place) <= n)
+    return number_sorted(df, [], order, place, n)
 
 
 def group_limit_threshold(spark) -> int:
@@ -71,13 +70,12 @@ def top_n_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column
         w = Window.partitionBy(*groups).orderBy(*order)
         ranked = df.withColumn(place, F.row_number().over(w).cast("int"))
         return ranked.where(F.col(place) <= n)
-    numbered = number_sorted(df, groups, order, place)
-    return numbered.where(F.col(place) <= n)
+    return number_sorted(df, groups, order, place, n)
 
 
 def number_sorted(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                  place: str = "place") -> DataFrame:
-    """Number every row within its group in ``order`` without sending a group to one task.
+                  place: str = "place", n: int = 2**31 - 1) -> DataFrame:
+    """Number the first ``n`` rows of each group in ``order`` without sending a group to one task.
 
     The rows are range-partitioned and sorted by (groups, order); the sorted result is
     checkpointed so partition boundaries are fixed, then each row's number is its position
@@ -102,5 +100,5 @@ def number_sorted(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                             F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_before"))
     cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
     joined = tagged.join(offsets, on=cond, how="inner")
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(place)
-    return joined.select(rank, *df.columns)
+    rank = F.col("_before") + F.col("_pos") - F.col("_first") + 1
+    return joined.where(rank <= n).select(rank.cast("int").alias(place), *df.columns)

@@ -41,9 +41,7 @@ def ratings_with_titles(titles: DataFrame, ratings: DataFrame, scope: str = "all
 def counts_with_names(titles: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """(person_id, credit_count, person_name): named credits of any role, counted per person."""
     named = named_credits_in_scope(titles, credits, people)
-    counts = count_by(named, "person_id", "credit_count")
-    names = one_per_key(named.select("person_id", "person_name"), "person_id", "person_name")
-    return counts.join(names, "person_id").select("person_id", "credit_count", "person_name")
+    return named.groupBy("person_id").agg(F.count("*").alias("credit_count"), F.min("person_name").alias("person_name"))
 
 
 def names_of_credited(titles: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def co_credit_pairs(credits: DataFrame, min_titles: int = 2) -> DataFrame:
 
 def collaboration_components(credits: DataFrame) -> DataFrame:
     """(person_id, component_id): each credited person's network, named by its smallest id."""
-    return G.connected_components(G.memberships(credits))
+    return G.network_components(G.memberships(credits))
 
 
 def degrees_of_separation(credits: DataFrame, source: str) -> DataFrame:

@@ -35,7 +35,9 @@ QUARANTINE = "_quarantine"
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -51,7 +53,8 @@ def file_counts(lines: DataFrame) -> DataFrame:
 
 
 def pending_lines(spark: SparkSession, lines: DataFrame, load_root: str) -> DataFrame:
-    """Lines of the files no earlier run committed."""
+    """Lines of the recognised files that no earlier run committed."""
+    lines = with_table(lines).drop("table_name")
     done = committed_files(spark, load_root)
     if done is None:
         return lines
@@ -73,8 +76,8 @@ def stage_run(lines: DataFrame, load_root: str, run_id: str, quarantine: bool =
 
 
 def commit_run(lines: DataFrame, load_root: str, run_id: str) -> None:
-    """Record the files of ``lines`` as loaded by run ``run_id`` (the commit point)."""
-    file_counts(lines).write.mode("overwrite").parquet(os.path.join(load_root, COMMITS, f"_run={run_id}"))
+    """Record the files of ``lines`` as loaded by run ``run_id``: one file, so it appears whole or not at all."""
+    file_counts(lines).coalesce(1).write.mode("overwrite").parquet(os.path.join(load_root, COMMITS, f"_run={run_id}"))
 
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, load_root: str, run_id: str | None = None,
@@ -84,6 +87,9 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, load_root: str, run_i
     A run right after a complete run finds nothing pending, writes nothing and returns no rows.
     """
     run = run_id or uuid.uuid4().hex
+    done = committed_files(spark, load_root)
+    if run_id and done is not None and not done.where(F.col("_run").cast("string") == run_id).isEmpty():
+        raise ValueError(f"run {run_id!r} is already committed; give a new run another id")
     pending = pending_lines(spark, lines, load_root)
     # Parsing is per-line work: spread a delivery that arrives in fewer splits than there are
     # cores, and keep the run's lines for its six writes instead of reading them six times.

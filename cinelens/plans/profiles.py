@@ -73,12 +73,13 @@ def person_role_profile(credits: DataFrame, people: DataFrame) -> DataFrame:
 def distinct_title_counts_per_person(titles: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """(person_id, credit_rows, distinct_titles) over actor credits with known title and person."""
     known = (credits.where(F.col("category") == "actor").select("title_id", "person_id")
-             .join(titles.select("title_id"), "title_id", "left_semi")
-             .join(people.select("person_id"), "person_id", "left_semi"))
+             .join(titles.select("title_id"), "title_id", "left_semi"))
     # Count per (person, title) first so the distinct count needs no second pass over raw rows.
     per_pair = known.groupBy("person_id", "title_id").agg(F.count(F.lit(1)).alias("rows"))
-    return per_pair.groupBy("person_id").agg(F.sum("rows").cast("long").alias("credit_rows"),
-                                             F.count(F.lit(1)).alias("distinct_titles"))
+    # People come last: by then a person with very many credits is one row.
+    per_person = per_pair.groupBy("person_id").agg(F.sum("rows").cast("long").alias("credit_rows"),
+                                                   F.count(F.lit(1)).alias("distinct_titles"))
+    return per_person.join(people.select("person_id"), "person_id", "left_semi")
 
 
 def title_cast_summary(titles: DataFrame, credits: DataFrame) -> DataFrame:

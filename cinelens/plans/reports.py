@@ -131,7 +131,7 @@ def write_report_matrix(catalog: Catalog, path: str) -> DataFrame:
     return out.select("scope", "analysis", "direction", *REPORT_COLUMNS)
 
 
-_INT32 = "^-?[0-9]+$"
+_INT32 = "^-?[0-9]+\\z"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

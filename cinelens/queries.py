@@ -288,7 +288,10 @@ def resume_catalog_load(spark: SparkSession, root: str, run_id: str | None = Non
 def quarantine_malformed_lines(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     folder = job_folder(spark, "quarantine_malformed_lines", run_id)
     L.load_deliveries(spark, load_catalog(spark, root).tsv_lines, folder)
-    return L.loaded_table(spark, folder, L.QUARANTINE).select("file_path", "line_no", "line", "reason")
+    rows = L.loaded_table(spark, folder, L.QUARANTINE)
+    if rows is None:  # nothing was delivered
+        return spark.createDataFrame([], "file_path string, line_no long, line string, reason string")
+    return rows.select("file_path", "line_no", "line", "reason")
 
 
 # Streams. Each reads its table as a stream from the catalogue folder, runs until it has

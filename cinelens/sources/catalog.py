@@ -24,12 +24,12 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def stream_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a catalogue table as a stream: every new ``<name>*.<fmt>`` file in ``root`` is new data."""
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.{fmt}"))
+    """Read the table stored as ``<name>.<fmt>`` under ``root``, a file or a folder of part files, as a stream."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.format(fmt).load(root)
+    # As a pattern, the path may name a file; a plain path must be a folder for Spark's file streams.
+    return reader.format(fmt).load(os.path.join(root, f"{{{name}.{fmt}}}"))
 
 
 class Catalog:

@@ -34,7 +34,9 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """All batch folders of a change-log table (empty with ``schema`` before the first batch)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from cinelens import expected_sql as S
 from cinelens import queries as Q
+from cinelens.operators.graph import network_components
 from cinelens.plans import collaboration as C
 from tests.compare import assert_same, duck_rows
 from tests.conftest import data_root
@@ -73,3 +74,10 @@ def test_pagerank_matches_dense_solution(spark, scale):
     assert abs(sum(got.values()) - 1) < 1e-6
     for p, v in exact.items():
         assert abs(got[p] - v) <= 1e-3 * v
+
+
+def test_long_path_is_one_network(spark):
+    """A chain of 300 people with its two smallest ids at the ends."""
+    order = [0, *range(2, 300), 1]
+    edges = spark.createDataFrame([(f"t{i}", f"nm{p:04}") for i in range(299) for p in order[i:i + 2]], "title_id string, person_id string")
+    assert {tuple(r) for r in network_components(edges).collect()} == {(f"nm{p:04}", "nm0000") for p in range(300)}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelens import expected_sql as S
 from cinelens import queries as Q
+from cinelens.functions import tsv
 from cinelens.plans import loading as L
 from cinelens.sources.deliveries import parse_delivered
 from cinelens.sources.schemas import TSV_LINES
@@ -105,3 +106,23 @@ def test_stopped_load_resumes_exactly_once(spark):
     committed = L.committed_files(spark, load_root).select("file_path", "table_name", "rows_loaded")
     assert sorted(committed.collect()) == sorted(all_counts.collect())
     assert committed.where(F.col("_run") == "r4").count() == 0 if "_run" in committed.columns else True
+
+
+def test_reader_rules_on_hand_written_lines(spark):
+    """Lines made up for this test: inner quotes do not close a field, and a line break is no digit."""
+    rows = [('"1\tnm1\tactor\t\\N\t["Detective"]', "1\tnm1\tactor\t\\N\t[\"Detective\"]", None), ('"a"\tb', "a", "b"), ('a"b\t"c"d', 'a"b', 'c"d')]
+    got = spark.createDataFrame([r[:1] for r in rows], "line string").select(*tsv.fields(F.col("line"), 2)).collect()
+    assert [tuple(r) for r in got] == [r[1:] for r in rows]
+    numbers = spark.createDataFrame([("5",), ("5\r",), ("5\n",)], "n string").select(tsv.as_int(F.col("n")), tsv.as_float(F.col("n"))).collect()
+    assert [tuple(r) for r in numbers] == [(5, 5.0), (None, None), (None, None)]
+
+
+def test_load_refuses_a_committed_run_and_ignores_other_files(spark, tmp_path):
+    schema = "file_path string, line_no long, line string"
+    first = spark.createDataFrame([("in/a/name.basics.tsv", 1, "h"), ("in/a/name.basics.tsv", 2, "nm1\tAnn"), ("in/readme.txt", 1, "x")], schema)
+    assert L.load_deliveries(spark, first, str(tmp_path), "one").count() == 1
+    assert L.load_deliveries(spark, first, str(tmp_path)).count() == 0
+    assert sum(p.name.startswith("_run=") for p in (tmp_path / "_commits").iterdir()) == 1
+    with pytest.raises(ValueError):
+        L.load_deliveries(spark, first, str(tmp_path), "one")
+    assert L.loaded_table(spark, str(tmp_path), "people").count() == 1

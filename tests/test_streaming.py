@@ -93,3 +93,9 @@ def test_restarted_actor_counts(spark):
         spark, "credits", chunks,
         lambda s, o, c: ST.start_running_actor_credit_counts(s, titles, people, o, c))
     assert_same(ST.read_running_actor_credit_counts(spark, out, people), root, S.ACTOR_CREDITS_PER_PERSON_ID)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, small_root, tmp_path):
+    spark.read.parquet(f"{small_root}/titles.parquet").repartition(3).write.parquet(str(tmp_path / "titles.parquet"))
+    expected = {tuple(r) for r in Q.stream_word_frequency(spark, small_root).collect()}
+    assert expected and {tuple(r) for r in Q.stream_word_frequency(spark, str(tmp_path)).collect()} == expected
