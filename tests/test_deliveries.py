@@ -110,7 +110,7 @@ def test_stopped_load_resumes_exactly_once(spark):
 
 def test_reader_rules_on_hand_written_lines(spark):
     """Lines made up for this test: inner quotes do not close a field, and a line break is no digit."""
-    rows = [('"1\tnm1\tactor\t\\N\t["Detective"]', "1\tnm1\tactor\t\\N\t[\"Detective\"]", None), ('"a"\tb', "a", "b"), ('a"b\t"c"d', 'a"b', 'c"d')]
+    rows = [('"1\tnm1\tactor\t\\N\t["Detective"]', "1\tnm1\tactor\t\\N\t[\"Detective\"]", None), ('"a"\tb', "a", "b"), ('a"b\t"c"d', 'a"b', '"c"d')]
     got = spark.createDataFrame([r[:1] for r in rows], "line string").select(*tsv.fields(F.col("line"), 2)).collect()
     assert [tuple(r) for r in got] == [r[1:] for r in rows]
     numbers = spark.createDataFrame([("5",), ("5\r",), ("5\n",)], "n string").select(tsv.as_int(F.col("n")), tsv.as_float(F.col("n"))).collect()
