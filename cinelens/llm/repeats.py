@@ -130,7 +130,7 @@ def runs(flags: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edge[::2].tolist(), (edge[1::2] - 1).tolist()))
 
 
-def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 1_000_000) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 250_000) -> DataFrame:
     """Take out every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Adds to ``docs`` (doc_id, text, ...) the columns n_bytes, n_removed, n_spans (maximal removed runs) and kept
