@@ -40,7 +40,7 @@ def prefix_ranges(strings: np.ndarray, queries: np.ndarray, depth: np.ndarray |
     return np.searchsorted(strings, low), np.searchsorted(strings, low + (1 << (BITS - np.asarray(depth, np.int64))))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 10, candidates: int = 3000,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 10, candidates: int = 50_000,
                        block_rows: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows of ``vectors`` found for each query, best first.
 
