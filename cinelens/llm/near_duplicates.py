@@ -13,7 +13,9 @@ Within a posting list every entry is compared with one pivot, not with each othe
 the entry whose keys are the most common, which in a group of edited copies is their original.
 Pairs that pass the collision count are confirmed on the full shingle sets. Lists whose entries
 are still in different components are then compared across those components, so that no link
-between components is lost to the choice of pivots.
+between components is lost to the choice of pivots. What each of two entries shares with the pivot,
+counted in PARTS parts of the pivot's set, bounds what they share with each other; few pairs of
+copies that are edited at different places pass that bound.
 
 Before any pair is formed, entries leave that have too many shingles of their own: no pair can
 share more than the shingles of an entry that occur in other entries. In a large group of edited
@@ -35,6 +37,7 @@ from cinelens.operators.components import connected_components
 from cinelens.workspace import Staging
 
 COORDINATES = 48
+PARTS = 64
 FACTORS = np.random.default_rng(5).integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -89,18 +92,23 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 
 
 def intersections(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, n_a, n_b, both): sizes of the full sets of each pair (a, b) and of their intersection."""
+    """(a, b, n_a, n_b, both, parts): sizes of the full sets of each pair (a, b) and of their intersection.
+
+    ``parts`` splits the size of the intersection by the shingles' remainder modulo PARTS.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = [(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(batch["x"], batch["y"])]
-            counts = {"n_a": [len(x) for x, _ in pairs], "n_b": [len(y) for _, y in pairs],
-                      "both": [len(np.intersect1d(x, y, assume_unique=True)) for x, y in pairs]}
-            yield pa.record_batch({"a": batch["a"], "b": batch["b"], **{k: pa.array(v, pa.int64()) for k, v in counts.items()}})
+            shared = [np.intersect1d(x, y, assume_unique=True) for x, y in pairs]
+            counts = {"n_a": [len(x) for x, _ in pairs], "n_b": [len(y) for _, y in pairs], "both": [len(s) for s in shared]}
+            parts = [np.bincount(s % PARTS, minlength=PARTS) for s in shared]
+            yield pa.record_batch({"a": batch["a"], "b": batch["b"], **{k: pa.array(v, pa.int64()) for k, v in counts.items()},
+                                   "parts": pa.array(parts, pa.list_(pa.int32()))})
 
     return pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b") \
-        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, n_a long, n_b long, both long")
+        .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, n_a long, n_b long, both long, parts array<int>")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -147,26 +155,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
     pivots = lists.groupBy("key").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("b"))
     stars = stage.write(intersections(
-        lists.join(pivots, "key").where("set_id != b").select(F.col("set_id").alias("a"), "b").distinct(), sets))
+        lists.join(pivots, "key").select(F.col("set_id").alias("a"), "b").distinct(), sets))
     alike = F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent
-    links = stars.where(alike).select("a", "b")
+    links = stars.where(alike & (F.col("a") != F.col("b"))).select("a", "b")
 
     groups = stage.write(connected_components(links))
     placed = lists.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left") \
         .select("key", F.col("set_id").alias("a"), "n", "common", F.coalesce("component", "set_id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     # What two entries share is in the pivot of their list or not, which bounds it by what each shares with the pivot.
-    own = F.col("a") == F.col("b")
     left = stage.write(placed.join(mixed.select("key"), "key").join(pivots, "key")
-                       .join(stars.select("a", "b", "both"), ["a", "b"], "left")
-                       .select("key", "a", "n", "component", F.when(own, F.col("n")).otherwise(F.col("both")).alias("inside"),
-                               F.when(own, 0).otherwise(F.col("common") - F.col("both")).alias("outside")))
-    right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("a", "n", "component", "inside", "outside")])
-    bound = F.least("inside", "inside_b") + F.least("outside", "outside_b")
+                       .join(stars.select("a", "b", "both", "parts"), ["a", "b"])
+                       .select("key", "a", "n", "component", F.col("both").alias("inside"), "parts",
+                               F.greatest(F.col("common") - F.col("both"), F.lit(0)).alias("outside")))
+    right = left.select("key", *[F.col(c).alias(f"{c}_b") for c in ("a", "n", "component", "inside", "parts", "outside")])
+    inside = F.aggregate(F.zip_with("parts", "parts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     # intersection / union >= p / 100 means intersection >= p * (both sizes) / (100 + p).
+    enough = lambda most: (most + F.least("outside", "outside_b")) * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent
     across = left.join(right, "key").where(
         (F.col("a") < F.col("a_b")) & (F.col("component") != F.col("component_b"))
-        & (bound * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)).select("a", F.col("a_b").alias("b"))
+        & enough(F.least("inside", "inside_b")) & enough(inside)).select("a", F.col("a_b").alias("b"))
     more = stage.write(intersections(colliding(across), sets).where(alike).select("a", "b"))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
