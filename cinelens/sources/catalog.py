@@ -12,13 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelens.sources.schemas import TABLE_SCHEMAS
+from cinelens.sources.tsv_files import read_catalog_tsv
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one catalogue table stored under ``root`` as ``<name>.<fmt>`` under its fixed schema.
 
     Passing the schema skips schema discovery over the files' footers when the table is bound.
+    With the format ``tsv`` the table is read from its tab-separated source file (``title.basics.tsv`` ...).
     """
+    if fmt == "tsv":
+        return read_catalog_tsv(spark, root, name)
     return spark.read.schema(TABLE_SCHEMAS[name]).format(fmt).load(os.path.join(root, f"{name}.{fmt}"))
 
 
