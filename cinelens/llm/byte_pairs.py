@@ -33,20 +33,24 @@ from cinelens.llm.slices import byte_slices
 # The split pattern published with the vocabulary: contractions, letters, digits, signs, white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes of text encoded together, which bounds what a worker holds at once.
+SLICE_BYTES = 1 << 20
+
 MERGE_WORDS = """
 WITH RECURSIVE state(word, pos, token, live) AS (
     SELECT word, pos, token, true FROM letters
   UNION ALL (
     WITH pairs AS (
-        SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS next,
-               lead(pos) OVER (PARTITION BY word ORDER BY pos) AS next_pos
-        FROM state WHERE live),
+        SELECT word, pos, token, lead(token) OVER rows AS next, lead(pos) OVER rows AS next_pos,
+               lead(word) OVER rows AS next_word
+        FROM state WHERE live WINDOW rows AS (ORDER BY pos)),
     able AS (
         SELECT word, pos, next_pos, merged, early
-        FROM pairs JOIN merges ON pairs.token = merges.first AND pairs.next = merges.second),
+        FROM pairs JOIN merges ON pairs.token = merges.first AND pairs.next = merges.second
+        WHERE word = next_word),
     best AS (SELECT word, min(merged) AS merged FROM able GROUP BY word),
     lowest AS (
-        SELECT *, lag(next_pos) OVER (PARTITION BY word ORDER BY pos) IS NOT DISTINCT FROM pos AS touches,
+        SELECT *, lag(next_pos) OVER (ORDER BY pos) IS NOT DISTINCT FROM pos AS touches,
                row_number() OVER (PARTITION BY word ORDER BY pos) AS n
         FROM able SEMI JOIN best USING (word, merged)),
     runs AS (
@@ -88,7 +92,7 @@ class Codec:
         self.split = regex.compile(pattern).findall
         self.known: dict[str, tuple[int, ...]] = {}
         self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB",
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB",
                                          "temp_directory": os.path.join(tempfile.gettempdir(), "duckdb")})
         merges = merge_table(ranks)
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()),
@@ -130,7 +134,7 @@ class Codec:
         for word in new:
             batch.append(word)
             size += len(word)
-            if size > 400_000:
+            if size > 150_000:
                 self._merge(batch)
                 batch, size = [], 0
         if batch:
@@ -173,7 +177,7 @@ def with_tokens(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFra
         own = codec(rank_lines)
         for texts in batches:
             parts = [pa.array([], kind)]
-            for part in byte_slices(texts, 1 << 21):
+            for part in byte_slices(texts, SLICE_BYTES):
                 ids = own.encode(part.to_pylist())
                 parts.append(pa.StructArray.from_arrays([ids, own.decode(ids)], fields=list(kind)))
             yield pa.concat_arrays(parts)
