@@ -75,6 +75,16 @@ def test_few_vectors_are_all_compared(spark):
     assert {tuple(r) for r in got} == {(1, 2), (2, 2), (3, 2)}
 
 
+@pytest.mark.parametrize("rows", [1500, 6000])
+def test_neighbour_recall_holds_as_tables_grow(spark, rows):
+    vectors = np.random.default_rng(3).normal(size=(rows, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id < 100"), candidates=300, block_rows=500).groupBy("query_id").agg({"vec_id": "collect_set"})
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    best = np.argsort(-(units[:100] @ units.T), axis=1)[:, 1:6]
+    assert sum(len(set(found) & set(best[q].tolist())) for q, found in got.collect()) >= 0.9 * best.size
+
+
 def test_page_is_read_as_plain_text():
     page = """<html lang=en><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>"</script></head>
       <body><!-- no --><p>One <b>two</b><br>three &lt;four&gt;</p><a href='/x?a=1&amp;b=2'>link</a></body></html>"""
