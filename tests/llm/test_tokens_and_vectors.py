@@ -8,7 +8,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from cinelens.llm.byte_pairs import WORD_PATTERN, parse_ranks, with_tokens
-from cinelens.llm.neighbours import nearest_neighbours
+from cinelens.llm.neighbours import lay_out, nearest_neighbours
 from cinelens.llm.token_counts import with_token_counts
 from cinelens.llm.web_archive import derived_records, read_page
 
@@ -85,6 +85,20 @@ def test_neighbour_recall_holds_as_tables_grow(spark, rows):
     assert sum(len(set(found) & set(best[q].tolist())) for q, found in got.collect()) >= 0.9 * best.size
 
 
+def test_lonely_vectors_find_neighbours_beside_a_crowd(spark):
+    rng = np.random.default_rng(5)
+    crowd = np.ones(8) + rng.normal(size=(2000, 8)) * 1e-6
+    vectors = np.concatenate([crowd, -np.ones((1, 8)), rng.normal(size=(6, 8))])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id >= 2000"), candidates=100, block_rows=100).groupBy("query_id").count().collect()
+    assert {tuple(r) for r in got} == {(i, 5) for i in range(2000, 2007)}
+
+
+def test_equal_strings_are_spread_over_parts():
+    tree = lay_out([(0, 3, 10_000), (0, 4, 5), (0, 9, 5)], 1000)[0]
+    assert (tree.first.tolist(), tree.last.tolist()) == ([0, 10, 10], [9, 10, 10])
+
+
 def test_page_is_read_as_plain_text():
     page = """<html lang=en><head><title>A &amp; B</title><style>p{}</style><script>var t="</p>"</script></head>
       <body><!-- no --><p>One <b>two</b><br>three &lt;four&gt;</p><a href='/x?a=1&amp;b=2'>link</a></body></html>"""
