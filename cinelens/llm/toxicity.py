@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+").findall
 LEVEL = 9
 MOST_HITS = 4
+# Standard deviations by which a toxic word exceeds its expected count; of the many words, few do so by chance.
+SIGNIFICANT = 3.0
 
 
 def window(word: str) -> bytes:
@@ -81,8 +83,7 @@ def fit_toxicity(toxic: list[str], ordinary: list[str], dictionary_words: int =
     bad, good = contexts(toxic[::2]), contexts(ordinary[::2])
     n_bad, n_good = sum(bad.values()) or 1, sum(good.values()) or 1
     excess = {w: (n - good[w] * n_bad / n_good) / math.sqrt(n + good[w] * n_bad / n_good + 1) for w, n in bad.items()}
-    enough = max(2.5, max(excess.values(), default=0) / 4)
-    telling = sorted((w for w, z in excess.items() if z > enough and bad[w] * n_good > 4 * good[w] * n_bad),
+    telling = sorted((w for w, z in excess.items() if z > SIGNIFICANT and bad[w] * n_good > 4 * good[w] * n_bad),
                      key=excess.get)[-dictionary_words:]
     usual = [w for w, _ in good.most_common(dictionary_words) if excess.get(w, 0) < 3][::-1]
     distance = Distance(telling, usual)

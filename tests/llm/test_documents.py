@@ -171,3 +171,14 @@ def test_toxicity_on_held_out_documents(spark):
     right = sum((scores[i] >= 0.5) == (i % 3 == 0) for i in range(600, 900))
     assert right >= 285 and all(0 <= s <= 1 for s in scores.values()) and scores[1000] == scores[1001] < 0.5
     assert 0 <= fit_toxicity([], []).chances[0] <= 1
+
+
+def test_rarer_insults_are_learned_beside_common_ones():
+    rng = random.Random(12)
+    insults = ["".join(rng.choice("qxzjkv") for _ in range(9)) for _ in range(200)]  # made-up stand-ins for toxic language
+    weights = [1 / (i + 1) for i in range(200)]
+    ordinary = [prose(rng, 40, 5000) for _ in range(3000)]
+    toxic = [" ".join([prose(rng, 15, 5000), *(f"{w} {prose(rng, 8, 5000)}" for w in rng.choices(insults, weights, k=3))]) for _ in range(3000)]
+    known = set(fit_toxicity(toxic, ordinary).toxic)
+    assert sum(w for word, w in zip(insults, weights) if word in known) >= 0.85 * sum(weights)
+    assert len(known - set(insults)) <= 20
