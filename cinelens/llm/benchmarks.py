@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from cinelens.workspace import Staging
 
-# Places of a window of SPAN words that a seed looks at.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))
-SPAN = 8
+# Places of a window that a seed looks at. Wherever two words of 12 or more are changed, one of MASKS
+# misses both; items of 8 to 11 words, with a fifth of them changed, need SHORT_MASKS as well.
+MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 6, 7))
+SHORT_MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
+SHORT = 12
+LEAST = 8
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -25,17 +28,16 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def seeds(texts: DataFrame, key: str, place: str) -> DataFrame:
+def seeds(texts: DataFrame, key: str, place: str, masks: tuple[tuple[int, ...], ...] = MASKS) -> DataFrame:
     """(key, place, seed) for every window of the ``words`` of ``texts`` and every mask."""
-    starts = F.sequence(F.lit(0), F.size("words") - SPAN)
 
     def hashed(mask: tuple[int, ...]) -> Column:
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(MASKS.index(mask)), *[F.get("words", i + at) for at in mask]))
+        starts = F.sequence(F.lit(0), F.size("words") - 1 - mask[-1])
+        name = F.lit(",".join(map(str, mask)))
+        return F.transform(starts, lambda i: F.struct(i.alias(place), F.xxhash64(name, *[F.get("words", i + at) for at in mask]).alias("seed")))
 
-    windows = F.size("words") - SPAN + 1
-    long_enough = texts.where(F.size("words") >= SPAN)
-    return long_enough.select(key, windows.alias("_n"), F.posexplode(F.concat(*map(hashed, MASKS))).alias("_at", "seed")) \
-        .select(key, (F.col("_at") % F.col("_n")).alias(place), "seed")
+    long_enough = texts.where(F.size("words") >= LEAST)
+    return long_enough.select(key, F.explode(F.concat(*map(hashed, masks))).alias("_s")).select(key, f"_s.{place}", "_s.seed")
 
 
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, passage: int = 13, percent: int = 80) -> DataFrame:
@@ -50,10 +52,12 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, passage: int = 13, per
     stage = Staging(docs.sparkSession, "benchmark_overlaps")
     words = docs.where("doc_id is not null").select("doc_id", word_hashes(F.col("text")).alias("words"))
     item_words = stage.write(items.where("item_id is not null").select("item_id", word_hashes(F.col("text")).alias("words")))
-    item_seeds = stage.write(seeds(item_words, "item_id", "item_at").distinct())
+    short = item_words.where(F.size("words").between(LEAST, SHORT - 1))
+    masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
+    item_seeds = stage.write(seeds(item_words, "item_id", "item_at").union(seeds(short, "item_id", "item_at", SHORT_MASKS)).distinct())
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    hits = stage.write(seeds(words, "doc_id", "doc_at").join(item_seeds, "seed")
+    hits = stage.write(seeds(words, "doc_id", "doc_at", masks).join(item_seeds, "seed")
                        .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("offset")).distinct())
 
     aligned = words.join(hits, "doc_id").join(item_words.withColumnRenamed("words", "item_words"), "item_id")

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -130,6 +131,19 @@ def test_benchmark_passages_tolerate_substitutions(spark):
     assert without_benchmarks(docs, benchmark.limit(0)).count() == len(clean + leaks)
 
 
+def test_benchmark_passages_with_any_two_words_changed(spark):
+    docs, items = [], []
+    for n, changes in ((8, 1), (9, 1), (10, 2), (11, 2), (12, 2), (13, 2)):
+        items.append((n, " ".join(f"item{n}word{i}" for i in range(n))))
+        for places in combinations(range(n), changes):
+            words = items[-1][1].split()
+            for at in places:
+                words[at] = "changed"
+            docs.append((n * 1000 + len(docs), f"some words before {' '.join(words)} and after"))
+    found = benchmark_overlaps(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 1000) for i, _ in docs}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 60).replace("w1", "Word") + ".") for i in range(0, 400, 2)]
