@@ -20,11 +20,17 @@ SHORT_MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
 SHORT = 12
 LEAST = 8
 BROADCAST_SEEDS = 1_000_000
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of a text's words: runs of letters and digits, lower-cased."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Hashes of a text's words: runs of letters and digits, lower-cased.
+
+    In scripts written without spaces, such as Chinese or Thai, each letter is a word.
+    """
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
+    words = F.split(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 

@@ -144,6 +144,13 @@ def test_benchmark_passages_with_any_two_words_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i // 1000) for i, _ in docs}
 
 
+def test_benchmark_passages_in_scripts_without_spaces(spark):
+    items = [(1, "水在标准大气压下的沸点是多少摄氏度"), (2, "日本で一番高い山の名前は何ですか"), (3, "เมืองหลวงของประเทศไทยคือเมืองอะไร")]
+    docs = documents(spark, [(i, f"前文{text}。after") for i, text in items] + [(4, "今天天气很好，我们去公园散步吧")])
+    found = benchmark_overlaps(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(2)
     good = [(i, prose(rng, 60).replace("w1", "Word") + ".") for i in range(0, 400, 2)]
