@@ -6,9 +6,14 @@ Texts and files that the operators give are summed up as digests here, so that r
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cinelens.llm.benchmarks import benchmark_overlaps
 from cinelens.llm.byte_pairs import with_tokens
@@ -18,7 +23,9 @@ from cinelens.llm.neighbours import nearest_neighbours
 from cinelens.llm.quality import with_quality
 from cinelens.llm.repeats import without_repeats
 from cinelens.llm.token_counts import with_token_counts
+from cinelens.llm.token_files import read_token_files, write_token_files
 from cinelens.llm.toxicity import example_texts, fit_toxicity, toxicity
+from cinelens.workspace import job_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +96,18 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it is longer than 512 tokens."""
     docs = with_token_counts(table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), limit=512)
     return docs.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
+    for lists in batches:
+        ids, ends = np.asarray(lists.values, "<u4"), np.asarray(lists.offsets)
+        yield pa.array([zlib.crc32(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64())
+
+
+def stored_tokens(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Place, number and checksum of each document's tokens, as read back from the files they were written to."""
+    path = job_folder(spark, "token_files", run_id)
+    write_token_files(table(spark, root, "documents"), path, vocabulary("byte_bpe_50k.json"))
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("token_ids").alias("ids_crc32"))
