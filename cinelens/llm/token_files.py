@@ -26,14 +26,15 @@ from cinelens.llm.token_counts import byte_batches
 # Byte-level words never reach over these places: a single space belongs to the word after it, and a single
 # line feed is a word. Both only hold between visible characters.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
-CROWDED = re.compile(r"\s[ \n]|[ \n]\s")
+# A space or line feed beside more white space; the fixed first character makes the search fast.
+CROWDED = re.compile(r" (?:(?=\s)|(?<=\s ))").search, re.compile(r"\n(?:(?=\s)|(?<=\s\n))").search
 SLICE_BYTES = 4 << 20
 TOKENS = "doc_id long, part int, at long, n_tokens long, token_ids array<int>"
 
 
 def pieces(text: str) -> list[str]:
     """Cut a text where no token can reach over."""
-    if CROWDED.search(text) or "\0" in text or text[:1] in ("\n", " ") or text[-1:] in ("\n", " "):
+    if CROWDED[0](text) or CROWDED[1](text) or "\0" in text or text[:1] in ("\n", " ") or text[-1:] in ("\n", " "):
         return SAFE_CUT.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
@@ -59,9 +60,14 @@ class PieceIds:
         new = set(chain.from_iterable(cut)).difference(self.known)
         again = new.intersection(self.before)
         self.known.update((p, self.before[p]) for p in again)
-        for batch in byte_batches(new - again, 1 << 17):
+        new -= again
+        # A full stop or comma after a letter is a word of its own.
+        stopped = {p for p in new if p.endswith((".", ",")) and p[-2:-1].isalpha()}
+        plain = (new - stopped).union(p[:-1] for p in stopped).union(".,").difference(self.known)
+        for batch in byte_batches(plain, 1 << 17):
             for piece, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
                 self.known[piece] = np.array(found.ids, "<i4").tobytes()
+        self.known.update([(p, self.known[p[:-1]] + self.known[p[-1]]) for p in stopped])
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
 
