@@ -118,10 +118,9 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     order = suffix_array(text, length)
     shared = common_prefixes(text, order, length)
     again = shared >= length
-    follower = np.zeros(len(text), bool)
-    follower[order[:-1]] = again[order[1:]]
+    again[order[:-1]] |= again[order[1:]]
     ends = np.cumsum([len(t) + 1 for t in texts])
-    return [(again | follower)[e - len(t) - 1:e - length] for t, e in zip(texts, ends)]
+    return [again[e - len(t) - 1:e - length] for t, e in zip(texts, ends)]
 
 
 def runs(flags: np.ndarray) -> list[tuple[int, int]]:
