@@ -147,15 +147,18 @@ def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 250_0
             for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
                 raw = text.as_py().encode()
                 anchors, first, last = slices(np.frombuffer(raw, np.uint8), length)
-                names = [xxhash.xxh3_64_intdigest(raw[a:b + length]) for a, b in zip(first.tolist(), last.tolist())]
-                yield pa.record_batch({"doc": pa.array(np.full(len(first), doc)), "anchor": anchors.view(np.int64),
-                                       "slice": np.array(names, np.uint64).view(np.int64), "first": first, "last": last})
+                names = np.array([xxhash.xxh3_64_intdigest(raw[a:b + length]) for a, b in zip(first.tolist(), last.tolist())], np.uint64)
+                # Where a text repeats a short pattern, one slice follows itself: such a stretch is one row.
+                new = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+                times = np.diff(np.append(new, len(names)))
+                yield pa.record_batch({"doc": pa.array(np.full(len(new), doc)), "anchor": anchors[new].view(np.int64), "slice": names[new].view(np.int64),
+                                       "first": first[new], "last": last[new], "until": last[new + times - 1], "times": times})
 
     # Copies of a text are one text, in which every window is repeated.
     texts = stage.write(long_texts.groupBy("doc").agg(F.count("*").alias("copies"), F.min("doc_id").alias("owner")))
-    found = stage.write(long_texts.select("doc", "text").mapInArrow(cut, "doc long, anchor long, slice long, first long, last long"))
+    found = stage.write(long_texts.select("doc", "text").mapInArrow(cut, "doc long, anchor long, slice long, first long, last long, until long, times long"))
     distinct = stage.write(found.groupBy("anchor", "slice").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "first", "last")).alias("at")))
+        F.sum("times").alias("n"), F.min(F.struct("doc", "first", "last")).alias("at")))
     varied = distinct.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
     open_slices = stage.write(distinct.join(varied, "anchor").select("anchor", "slice", "at.*"))
 
@@ -188,7 +191,7 @@ def without_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 250_0
     partial = stage.write(meeting.select("shard", "low", "high", "anchor", "slice", "bytes").groupBy("shard", "low", "high")
                           .applyInArrow(search, "anchor long, slice long, `from` long, `to` long"))
 
-    whole = found.join(distinct.where("n > 1").select("anchor", "slice"), ["anchor", "slice"]).select("doc", "first", "last")
+    whole = found.join(distinct.where("n > 1").select("anchor", "slice"), ["anchor", "slice"]).select("doc", "first", F.col("until").alias("last"))
     some = found.join(partial, ["anchor", "slice"]).select(
         "doc", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
     copied = texts.where("copies > 1").select("doc", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))

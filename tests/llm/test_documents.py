@@ -111,6 +111,13 @@ def test_repeats_equal_brute_force(spark, shard_bytes):
     assert without_repeats(documents(spark, []), length=100).count() == 0
 
 
+def test_repeats_of_one_letter(spark):
+    """A megabyte of one letter is a single span, and short patterns do not touch the words around them."""
+    texts = [(1, "=" * 1_000_000), (2, "before " + "ab" * 50_000 + " after"), (3, "=" * 399)]
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(documents(spark, texts)).collect()}
+    assert got == {1: (1_000_000, 1, b""), 2: (100_000, 1, b"before  after"), 3: (0, 0, b"=" * 399)}
+
+
 def test_benchmark_passages_tolerate_substitutions(spark):
     rng = random.Random(11)
     items = [(i, prose(rng, 30, 3000)) for i in range(5)] + [(5, "too short"), (6, None), (None, prose(rng, 30, 3000))]
