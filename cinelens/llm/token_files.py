@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -58,7 +59,7 @@ class PieceIds:
         if len(self.known) > self.keep:
             self.known, self.before = {}, self.known
         new = set(chain.from_iterable(cut)).difference(self.known)
-        again = new.intersection(self.before)
+        again = {p for p in new if p in self.before}
         self.known.update((p, self.before[p]) for p in again)
         new -= again
         # A full stop or comma after a letter is a word of its own.
@@ -66,7 +67,7 @@ class PieceIds:
         plain = (new - stopped).union(p[:-1] for p in stopped).union(".,").difference(self.known)
         for batch in byte_batches(plain, 1 << 17):
             for piece, found in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, "<i4").tobytes()
+                self.known[piece] = array("i", found.ids).tobytes()
         self.known.update([(p, self.known[p[:-1]] + self.known[p[-1]]) for p in stopped])
         return [b"".join(map(self.known.__getitem__, c)) for c in cut]
 
@@ -108,7 +109,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(encode, TOKENS).write.options(**{
-        "compression": "zstd", "orc.stripe.size": stripe_bytes, "orc.create.index": "true", "orc.row.index.stride": 10_000,
+        "compression": "lz4", "orc.stripe.size": stripe_bytes, "orc.create.index": "true", "orc.row.index.stride": 10_000,
         "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": 0.01}).orc(f"{path}/tokens")
     sizes = docs.sparkSession.read.schema(TOKENS).orc(f"{path}/tokens").groupBy("part").agg(F.max(F.col("at") + F.col("n_tokens")).alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
