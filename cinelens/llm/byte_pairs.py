@@ -18,7 +18,6 @@ import base64
 import os
 import tempfile
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import duckdb
@@ -91,6 +90,7 @@ class Codec:
         self.ranks, self.keep = ranks, keep
         self.split = regex.compile(pattern).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.before: dict[str, tuple[int, ...]] = {}  # known before the last clearing
         self.byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "150MB",
                                          "temp_directory": os.path.join(tempfile.gettempdir(), "duckdb")})
@@ -126,10 +126,12 @@ class Codec:
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Token ids of each text; a null text is empty."""
         words = [self.split(t or "") for t in texts]
+        if len(self.known) > self.keep:
+            self.known, self.before = {}, self.known
         new = set(chain.from_iterable(words)).difference(self.known)
-        if new and len(self.known) + len(new) > self.keep:
-            self.known.clear()
-            new = set(chain.from_iterable(words))
+        again = {w for w in new if w in self.before}
+        self.known.update((w, self.before[w]) for w in again)
+        new -= again
         batch, size = [], 0
         for word in new:
             batch.append(word)
@@ -156,12 +158,6 @@ class Codec:
         return pa.array(out, pa.binary())
 
 
-@lru_cache(maxsize=1)
-def codec(rank_lines: bytes) -> Codec:
-    """The codec of this Python worker, kept from task to task with the words it knows."""
-    return Codec(parse_ranks(rank_lines))
-
-
 def with_tokens(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
     """Add token_ids (array) and decoded (binary, the bytes that the ids decode to) to ``docs``.
 
@@ -174,7 +170,7 @@ def with_tokens(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFra
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(rank_lines)
+        own = Codec(parse_ranks(rank_lines))  # for this task alone: workers live on and would keep its memory
         for texts in batches:
             parts = [pa.array([], kind)]
             for part in byte_slices(texts, SLICE_BYTES):
