@@ -1,12 +1,12 @@
 """Ranking: order rows, cut the first n and number them 1, 2, ...
 
-Small cuts (the usual report sizes) use ``orderBy().limit()``, which Spark runs as a
-per-partition top-k followed by a merge of at most n rows per partition, and per-group
-cuts up to Spark's window group-limit threshold use ``row_number() <= n`` over a
-partitioned window, which Spark pre-limits on each partition before the shuffle. A very large cut (a request for "all rows") would push the
-whole table through one task that way, so it is numbered instead after a range-partitioned
-sort: each partition numbers its own rows and adds the row counts of the partitions before
-it, taken from a table with one row per partition.
+A cut is ``orderBy().limit()``, which Spark runs as a per-partition top-k followed by a merge
+of at most n rows per partition, and per-group cuts up to Spark's window group-limit threshold
+use ``row_number() <= n`` over a partitioned window, which Spark pre-limits on each partition
+before the shuffle. A cut of millions of rows (a request for "all rows") would push the whole
+table through one task that way, so it is numbered instead after a range-partitioned sort: each
+partition numbers its own rows and adds the row counts of the partitions before it, taken from
+a table with one row per partition. Either way the rows arrive in the order of their numbers.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cinelens.workspace import ensure_checkpoint_dir
 
-# Cuts up to this size take the top-k path; larger ones are numbered after a full sort.
-TOP_K_LIMIT = 10_000
+# Rows that one task may merge and number; larger cuts are numbered after a full sort.
+TOP_K_LIMIT = 1_000_000
 
 
 def measure_order(measure: str | Column, ascending: bool) -> Column:
@@ -40,7 +40,9 @@ def tie_order(cols: Sequence[str | Column]) -> list[Column]:
 def top_n(df: DataFrame, order: Sequence[Column], n: int, place: str = "place") -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order``, with their 1-based position in ``place``.
 
-    ``order`` must be a total order on the output columns for a repeatable result.
+    ``order`` must be a total order on the output columns for a repeatable result. The rows
+    arrive in order of ``place``. Nothing runs until the result is asked for, except for cuts
+    above ``TOP_K_LIMIT`` rows, which store the sorted table first.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -48,7 +50,7 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, place: str = "place")
         cut = df.orderBy(*order).limit(n)
         w = Window.orderBy(*order)
         return cut.select(F.row_number().over(w).cast("int").alias(place), "*")
-    return number_sorted(df, [], order, place, n)
+    return number_sorted(df, [], order, place, n).orderBy(place)
 
 
 def group_limit_threshold(spark) -> int:

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelens import expected_sql as S
 from cinelens import queries as Q
+from cinelens.operators import ranking
+from cinelens.plans.reports import ranked_report
+from cinelens.sources.catalog import Catalog
 from tests.compare import assert_same
 
 CASES = [
@@ -45,3 +49,22 @@ def test_stored_requests_match_sql(spark, scale):
     from tests.conftest import data_root
     root = data_root(scale)
     assert_same(Q.run_report_requests(spark, root), root, S.STORED_REQUEST_REPORTS)
+
+
+def test_long_report_arrives_in_order_and_is_lazy(spark):
+    rows = [(f"t{i:06}", "movie", f"word{i} shared{i % 7}") for i in range(20_000)]
+    catalog = Catalog.from_frames(spark, titles=spark.createDataFrame(rows, "title_id string, title_type string, title string"))
+    spark.sparkContext.setJobGroup("long-report", "building it")
+    report = ranked_report(catalog, "movies", "words", "asc", 20_000)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("long-report")
+    places = [r.place for r in report.collect()]
+    assert places == list(range(1, 20_001))
+
+
+@pytest.mark.parametrize("limit", [5, 10_000])
+def test_cut_arrives_in_order_by_either_method(spark, monkeypatch, limit):
+    monkeypatch.setattr(ranking, "TOP_K_LIMIT", limit)
+    numbers = spark.range(5_000).select((F.col("id") * 7919 % 5_003).alias("x"))
+    got = [tuple(r) for r in ranking.top_n(numbers, [F.desc("x")], 3_000).select("place", "x").collect()]
+    values = sorted((i * 7919 % 5_003 for i in range(5_000)), reverse=True)
+    assert got == list(enumerate(values[:3_000], 1))
