@@ -470,6 +470,11 @@ FROM (SELECT DISTINCT * FROM rating_updates
 GROUP BY 1
 """
 
+ON_TIME_REFRESHES_PER_CLOSED_DAY = f"""
+SELECT * FROM ({ON_TIME_REFRESHES_PER_DAY})
+WHERE window_start + INTERVAL 72 HOURS <= (SELECT max(updated_at) FROM rating_updates)
+"""
+
 QUARANTINED_REFRESHES = """
 SELECT title_id, rating, votes, updated_at, received_at,
        CASE WHEN updated_at IS NULL THEN 'no_event_time' ELSE 'late' END AS reason

@@ -46,12 +46,6 @@ def upsert_ratings(ratings: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.unionByName(kept)
 
 
-def write_upserted_ratings(ratings: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Write the merged ratings table to ``path`` (a new folder; never replaced) and return it."""
-    upsert_ratings(ratings, updates).write.mode("errorifexists").parquet(path)
-    return ratings.sparkSession.read.parquet(path).select("title_id", "rating", "votes", "updated_at")
-
-
 def ratings_as_of(updates: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """(title_id, rating, votes, updated_at) as known at ``as_of``: computed and arrived by then."""
     t = F.lit(as_of).cast("timestamp")

@@ -18,6 +18,7 @@ from cinelens.operators.frequency import count_by
 from cinelens.plans import analyses as A
 from cinelens.plans import blocks as B
 from cinelens.plans import collaboration as C
+from cinelens.plans import documents as DO
 from cinelens.plans import duplicates as DU
 from cinelens.plans import estimates as E
 from cinelens.plans import feed as FD
@@ -25,8 +26,11 @@ from cinelens.plans import learning as ML
 from cinelens.plans import loading as L
 from cinelens.plans import profiles as P
 from cinelens.plans import quality as QC
+from cinelens.plans import refresh as RF
 from cinelens.plans import reports as R
 from cinelens.plans import search as SE
+from cinelens.plans import similar as SI
+from cinelens.plans.store import TableStore
 from cinelens.sources import deliveries as D
 from cinelens.sources.catalog import load_catalog, stream_table
 from cinelens.streaming import jobs as ST
@@ -217,8 +221,9 @@ AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def upsert_ratings(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The merged ratings table; the same ``run_id`` merges into the table of that run again."""
     c = load_catalog(spark, root)
-    return FD.write_upserted_ratings(c.ratings, c.rating_updates, job_folder(spark, "upsert_ratings", run_id))
+    return RF.merge_into_store(TableStore(spark, job_folder(spark, "upsert_ratings", run_id)), c.ratings, c.rating_updates)
 
 
 def ratings_as_of(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -320,6 +325,13 @@ def stream_daily_update_counts(spark: SparkSession, root: str, run_id: str | Non
     return ST.read_daily_update_counts(spark, out)
 
 
+def closed_daily_update_counts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Refreshes per day, of the days whose counts can no longer change."""
+    out, ckpt = _stream_folders(spark, "closed_daily_update_counts", run_id)
+    ST.start_daily_update_counts(stream_table(spark, root, "rating_updates"), out, ckpt, only_closed=True)
+    return ST.read_daily_update_counts(spark, out)
+
+
 def stream_late_update_quarantine(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     out, ckpt = _stream_folders(spark, "stream_late_update_quarantine", run_id)
     ST.start_quarantine_late_updates(stream_table(spark, root, "rating_updates"), out, ckpt)
@@ -483,3 +495,20 @@ def top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 def tfidf_title_vectors(spark: SparkSession, root: str) -> DataFrame:
     return SE.tfidf_title_vectors(load_catalog(spark, root).titles)
+
+
+# Publishing.
+
+def refresh_catalog_reports(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """The fifty reports after a refresh, newcomers marked; the same ``run_id`` refreshes that run's catalogue again."""
+    return RF.refresh_reports(TableStore(spark, job_folder(spark, "refresh_catalog_reports", run_id)), load_catalog(spark, root))
+
+
+def title_documents(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Titles as nested JSON documents with their credits."""
+    return DO.write_title_documents(load_catalog(spark, root), job_folder(spark, "title_documents", run_id))
+
+
+def similar_titles(spark: SparkSession, root: str, k: int = 10, min_similarity: float = 0.5) -> DataFrame:
+    """The titles whose words are closest to each title's."""
+    return SI.similar_titles(load_catalog(spark, root).titles, k, min_similarity)

@@ -2,7 +2,7 @@
 
 - ``ingest_deliveries``: delivered lines into the four catalogue tables;
 - ``latest_ratings``: the current refresh of every title;
-- ``daily_update_counts``: refreshes and refreshed titles per event-time day;
+- ``daily_update_counts``: refreshes and refreshed titles per event-time day, of all days or closed ones only;
 - ``quarantine_late_updates``: set aside refreshes with no event time or arriving late;
 - ``running_word_counts``: title word counts as titles arrive;
 - ``running_actor_credit_counts``: actor credit counts as credits arrive.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelens.functions.text import tokenize
-from cinelens.functions.time import MICROS_PER_HOUR, lag_micros
+from cinelens.functions.time import MICROS_PER_HOUR, SECONDS_PER_DAY, lag_micros, utc_day
 from cinelens.plans.analyses import person_names, title_multiplicity
 from cinelens.sources.deliveries import DELIVERY_TABLES, is_data_line, parsed_columns, with_table
 from cinelens.sources.schemas import RATING_UPDATES, TABLE_SCHEMAS
@@ -88,37 +88,51 @@ def read_latest_ratings(spark: SparkSession, out_path: str) -> DataFrame:
 
 # Rating refreshes -> counts per event-time day.
 
-_DAILY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                              T.StructField("title_id", T.StringType()),
-                              T.StructField("n", T.IntegerType())])
+_DAILY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("n_updates", T.LongType()),
+                              T.StructField("n_titles", T.LongType()), T.StructField("_batch", T.IntegerType())])
 
 
 def start_daily_update_counts(updates: DataFrame, out_path: str, checkpoint: str, max_late_hours: int = 48,
-                              slack_hours: int = 1) -> None:
-    """Count distinct on-time refreshes per (UTC day, title).
+                              only_closed: bool = False) -> None:
+    """Publish the number of distinct on-time refreshes, and of refreshed titles, per UTC day.
 
-    Lateness is decided per row from its two timestamps. The watermark (lateness bound
-    plus ``slack_hours``) only lets Spark drop the state of days that can no longer
-    change; for a feed that arrives in arrival-time order no on-time row is ever older
-    than it.
+    Lateness is decided for each row by its two timestamps, so the order in which rows are read does not
+    matter. On-time rows are logged by day, and each batch publishes anew the days it brought rows for. With
+    ``only_closed``, a day is held back until the feed has reached ``max_late_hours`` after its end.
     """
-    on_time = updates.where(F.col("updated_at").isNotNull() &
-                            (lag_micros("updated_at", "received_at") <= max_late_hours * MICROS_PER_HOUR))
-    per_day = (on_time.withWatermark("updated_at", f"{max_late_hours + slack_hours} hours")
-               .groupBy(F.window("updated_at", "1 day"), "title_id")
-               .agg(F.collect_set(F.struct(*FEED)).alias("rows")))
-    changes = per_day.select(F.col("window.start").alias("window_start"), "title_id",
-                             F.size("rows").alias("n"))
-    writer = changes.writeStream.outputMode("update").foreachBatch(changelog(out_path))
-    run_until_caught_up(writer, checkpoint)
+    log_path, clock_path = os.path.join(out_path, "log"), os.path.join(out_path, "clock")
+    closes = (F.unix_date("day") + 1) * 24 * MICROS_PER_HOUR + max_late_hours * MICROS_PER_HOUR
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        known = batch.select(*FEED).where(F.col("updated_at").isNotNull())
+        on_time = known.where(lag_micros("updated_at", "received_at") <= max_late_hours * MICROS_PER_HOUR)
+        write_batch(on_time.distinct().withColumn("day", utc_day("updated_at")), log_path, batch_id, ["day"])
+        write_batch(known.agg(F.max(F.unix_micros("updated_at")).alias("reached")), clock_path, batch_id)
+        log = read_batches(spark, log_path, _LOG_SCHEMA).where(F.col("_batch") <= batch_id)
+        changed = log.where(F.col("_batch") == batch_id).select("day").distinct()
+        if only_closed:
+            clock = spark.read.parquet(clock_path)
+            before, now = clock.agg(F.max(F.when(F.col("_batch") < batch_id, F.col("reached"))),
+                                    F.max(F.when(F.col("_batch") <= batch_id, F.col("reached")))).first()
+            just_closed = log.where(closes > (before if before is not None else -2**63)).select("day").distinct()
+            log = log.where(closes <= (now if now is not None else -2**63))
+            changed = changed.union(just_closed).distinct()
+        per_title = log.join(changed, "day", "left_semi").select("day", *FEED).distinct().groupBy("day", "title_id").agg(F.count("*").alias("n"))
+        counts = per_title.groupBy("day").agg(F.sum("n").alias("n_updates"), F.count("*").alias("n_titles"))
+        start = F.timestamp_seconds(F.unix_date("day").cast("long") * SECONDS_PER_DAY)
+        write_batch(counts.select(start.alias("window_start"), "n_updates", "n_titles"), os.path.join(out_path, "published"), batch_id)
+    run_until_caught_up(updates.writeStream.foreachBatch(write), checkpoint)
+
+
+_LOG_SCHEMA = T.StructType([*RATING_UPDATES.fields, T.StructField("_batch", T.IntegerType()), T.StructField("day", T.DateType())])
 
 
 def read_daily_update_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """(window_start, n_updates, n_titles) per UTC day."""
-    log = read_batches(spark, out_path, _DAILY_SCHEMA)
-    per_title = log.groupBy("window_start", "title_id").agg(F.max("n").alias("n"))
-    return per_title.groupBy("window_start").agg(F.sum("n").cast("long").alias("n_updates"),
-                                                 F.count(F.lit(1)).alias("n_titles"))
+    """(window_start, n_updates, n_titles) per UTC day, as last published."""
+    published = read_batches(spark, os.path.join(out_path, "published"), _DAILY_SCHEMA)
+    last = published.groupBy("window_start").agg(F.max(F.struct("_batch", "n_updates", "n_titles")).alias("p"))
+    return last.select("window_start", "p.n_updates", "p.n_titles")
 
 
 # Rating refreshes -> quarantine of late or undated ones.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,13 @@ def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"_batch={batch_id}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to their own folder; a replay of the batch overwrites it.
 
     Only the folder this sink names for the batch is ever replaced, and a replayed batch
     carries the same rows, so nothing else under ``path`` is touched.
     """
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(path, batch_id))
 
 
 def changelog(path: str) -> Callable[[DataFrame, int], None]:

@@ -19,6 +19,7 @@ CASES = [
     (Q.stream_catalog_ingest, S.ROWS_INGESTED_PER_FILE),
     (Q.stream_latest_ratings, S.CURRENT_REFRESH_PER_TITLE),
     (Q.stream_daily_update_counts, S.ON_TIME_REFRESHES_PER_DAY),
+    (Q.closed_daily_update_counts, S.ON_TIME_REFRESHES_PER_CLOSED_DAY),
     (Q.stream_late_update_quarantine, S.QUARANTINED_REFRESHES),
     (Q.stream_word_frequency, S.WORD_FREQUENCY_ALL_TITLES),
     (Q.stream_actor_credit_counts, S.ACTOR_CREDITS_PER_PERSON_ID),
@@ -84,6 +85,28 @@ def test_restarted_streams_give_the_batch_answer(spark, scale):
     assert ST.read_ingested_table(spark, out, "credits").count() == len(parsed)
 
 
+@pytest.mark.parametrize("order", ["ascending", "descending"])
+@pytest.mark.parametrize("only_closed,sql", [(False, S.ON_TIME_REFRESHES_PER_DAY), (True, S.ON_TIME_REFRESHES_PER_CLOSED_DAY)])
+def test_daily_counts_do_not_depend_on_reading_order(spark, order, only_closed, sql):
+    root = data_root("odd")
+    chunks = _split_table(root, "rating_updates", 6, order_by=[("updated_at", order)])
+    out = _stream_in_two_runs(spark, "rating_updates", chunks,
+                              lambda s, o, c: ST.start_daily_update_counts(s, o, c, only_closed=only_closed))
+    assert_same(ST.read_daily_update_counts(spark, out), root, sql)
+
+
+def test_open_days_are_held_back(spark, tmp_path):
+    """Each batch publishes only days that ended two days or more before the latest refresh seen."""
+    chunks = _split_table(data_root("odd"), "rating_updates", 6, order_by="received_at")
+    out = _stream_in_two_runs(spark, "rating_updates", chunks,
+                              lambda s, o, c: ST.start_daily_update_counts(s, o, c, only_closed=True))
+    clock = {r._batch: r.reached for r in spark.read.parquet(os.path.join(out, "clock")).collect()}
+    published = spark.read.parquet(os.path.join(out, "published")).selectExpr("_batch", "unix_micros(window_start) AS start").collect()
+    assert published and len(clock) > 2
+    for r in published:
+        assert r.start + 3 * 86_400_000_000 <= max(t for b, t in clock.items() if b <= r._batch)
+
+
 def test_restarted_actor_counts(spark):
     root = data_root("sf0.01")
     titles = spark.read.parquet(os.path.join(root, "titles.parquet"))
