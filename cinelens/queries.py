@@ -30,6 +30,7 @@ from cinelens.plans import refresh as RF
 from cinelens.plans import reports as R
 from cinelens.plans import search as SE
 from cinelens.plans import similar as SI
+from cinelens.plans import word_vectors as WV
 from cinelens.plans.store import TableStore
 from cinelens.sources import deliveries as D
 from cinelens.sources.catalog import load_catalog, stream_table
@@ -385,7 +386,7 @@ def rating_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_word_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    return ML.title_word_embeddings(load_catalog(spark, root).titles)
+    return WV.word_vectors(load_catalog(spark, root).titles)
 
 
 def title_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -512,3 +513,8 @@ def title_documents(spark: SparkSession, root: str, run_id: str | None = None) -
 def similar_titles(spark: SparkSession, root: str, k: int = 10, min_similarity: float = 0.5) -> DataFrame:
     """The titles whose words are closest to each title's."""
     return SI.similar_titles(load_catalog(spark, root).titles, k, min_similarity)
+
+
+def word_neighbours(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The words that keep the most similar company in titles."""
+    return WV.word_neighbours(load_catalog(spark, root).titles, k)
