@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from cinelens.workspace import Staging
 
-# Places of a window that a seed looks at. Wherever two words of 12 or more are changed, one of MASKS
+# Places of a window that a seed looks at. Wherever two words of 12 or more are changed, some window of MASKS
 # misses both; items of 8 to 11 words, with a fifth of them changed, need SHORT_MASKS as well.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 6, 7), (0, 1, 3, 5, 6, 7))
+MASKS = ((0, 5, 7),)
 SHORT_MASKS = ((0, 1, 2, 4, 5), (0, 1, 2, 3, 4))
 SHORT = 12
 LEAST = 8
 BROADCAST_SEEDS = 1_000_000
 # Letters of scripts that put no spaces between words.
+# A plain range that covers them is quick to look for first.
+UNSPACED_RANGE = "[\u0e00-\u109f\u1780-\u17ff\u2e80-\uffff]"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
@@ -29,7 +31,8 @@ def word_hashes(text: Column) -> Column:
 
     In scripts written without spaces, such as Chinese or Thai, each letter is a word.
     """
-    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $0 ")
+    lower = F.lower(text)
+    spaced = F.when(text.rlike(UNSPACED_RANGE), F.regexp_replace(lower, UNSPACED, " $0 ")).otherwise(lower)
     words = F.split(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
     return F.transform(words, lambda w: F.xxhash64(w))
 
@@ -56,7 +59,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, passage: int = 13, per
     without an id match nothing; repeated ids or rows give one result.
     """
     stage = Staging(docs.sparkSession, "benchmark_overlaps")
-    words = docs.where("doc_id is not null").select("doc_id", word_hashes(F.col("text")).alias("words"))
+    words = stage.write(docs.where("doc_id is not null").select("doc_id", word_hashes(F.col("text")).alias("words")))
     item_words = stage.write(items.where("item_id is not null").select("item_id", word_hashes(F.col("text")).alias("words")))
     short = item_words.where(F.size("words").between(LEAST, SHORT - 1))
     masks = MASKS if short.isEmpty() else MASKS + SHORT_MASKS
