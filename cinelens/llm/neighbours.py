@@ -98,7 +98,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
     hold nulls or non-finite numbers, take no part; vectors are compared with those of the same length
     only. Equal vectors are searched as one and listed one by one. Each of the nearest rows is found with
     a chance of about ``recall`` or more. ``candidates`` rows are compared at first, to learn how far the
-    search has to go; tables of no more rows are compared whole.
+    search has to go.
     """
     stage = Staging(vectors.sparkSession, "neighbours")
     kinds = {df.schema["embedding"].dataType.simpleString() for df in (vectors, queries)}
@@ -215,11 +215,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, trees
 
     # Without a known k-th best, -1 as the floor makes a query see every row.
     everything = F.lit(-1.0)
-    if n_entries <= candidates:
-        found = search(asked.withColumn("floor", everything))
-    else:
-        near = search(asked.withColumn("floor", F.lit(float("nan"))))
-        floors = ranked(near).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-        further = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", everything))
-        found = near.union(search(further))
-    return ranked(found).select("query_id", "rank", "vec_id", "score")
+    near = search(asked.withColumn("floor", F.lit(float("nan"))))
+    floors = ranked(near).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
+    further = asked.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", everything))
+    return ranked(near.union(search(further))).select("query_id", "rank", "vec_id", "score")
