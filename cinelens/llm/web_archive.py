@@ -16,27 +16,67 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>", re.S | re.I)
+# Marks are looked for one by one, and an end mark that is missing only once: a page costs time in proportion to its length.
+HIDDEN = re.compile(r"<!--|<(script|style|noscript|template)\b", re.I)
+HIDDEN_END = {None: re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template")}}
 BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
                    r"|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"<[^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+ROOT, LANGUAGE = re.compile(r"<html\b[^>]*", re.I), re.compile(r"\blang\s*=\s*[\"']?([\w-]+)", re.I)
+ANCHOR, HREF = re.compile(r"<a\b[^>]*", re.I), re.compile(r"\bhref\s*=\s*", re.I)
+VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+
+
+def tags_replaced(pattern: re.Pattern, by: str, text: str) -> str:
+    """Replace the tags of ``pattern``; what follows the last closing bracket cannot be one."""
+    end = text.rfind(">") + 1
+    return pattern.sub(by, text[:end]) + text[end:]
 
 
 def one_line(text: str) -> str:
-    return " ".join(html.unescape(TAG.sub(" ", text)).split())
+    return " ".join(html.unescape(tags_replaced(TAG, " ", text)).split())
+
+
+def without_hidden(page: str) -> str:
+    """The page without comments, scripts and the like; one that is never closed stays."""
+    kept, at, start, unclosed = [], 0, HIDDEN.search(page), set()
+    while start:
+        kind = start[1] and start[1].lower()
+        end = None if kind in unclosed else HIDDEN_END[kind].search(page, start.end())
+        if end:
+            kept += [page[at:start.start()], " "]
+            at = end.end()
+        else:
+            unclosed.add(kind)
+        start = HIDDEN.search(page, end.end() if end else start.end())
+    return "".join(kept) + page[at:]
+
+
+def links(page: str) -> Iterator[str]:
+    """Addresses that the page's anchors lead to."""
+    anchor = ANCHOR.search(page)
+    while anchor:
+        end = anchor.end()
+        for name in HREF.finditer(page, anchor.start(), end):
+            value = VALUE.match(page, name.end())
+            if value:
+                yield html.unescape(value[value.lastindex]).strip()
+                end = max(end, value.end())
+                break
+        anchor = ANCHOR.search(page, end)
 
 
 def read_page(page: str) -> dict:
     """Title, language, links and visible text (one line per block) of an HTML page."""
-    seen = HIDDEN.sub(" ", page)
-    title, language = TITLE.search(seen), LANGUAGE.search(seen)
-    lines = (one_line(x) for x in BLOCK.sub("\0", seen).split("\0"))
-    return {"title": one_line(title[1]) if title else None, "language": language[1] if language else None,
-            "links": [html.unescape(a or b or c).strip() for a, b, c in LINK.findall(seen)],
-            "text": "\n".join(x for x in lines if x)}
+    seen = without_hidden(page)
+    title = TITLE.search(seen, 0, seen.rfind(">") + 1)
+    title_end = title and TITLE_END.search(seen, title.end())
+    languages = (LANGUAGE.findall(tag[0]) for tag in ROOT.finditer(seen))
+    lines = (one_line(x) for x in tags_replaced(BLOCK, "\0", seen).split("\0"))
+    return {"title": one_line(seen[title.end():title_end.start()]) if title_end else None,
+            "language": next((found[-1] for found in languages if found), None),
+            "links": list(links(seen)), "text": "\n".join(x for x in lines if x)}
 
 
 def page_parts(payload: Column) -> Column:
