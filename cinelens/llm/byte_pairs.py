@@ -170,13 +170,18 @@ def with_tokens(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFra
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = Codec(parse_ranks(rank_lines))  # for this task alone: workers live on and would keep its memory
-        for texts in batches:
-            parts = [pa.array([], kind)]
-            for part in byte_slices(texts, SLICE_BYTES):
-                ids = own.encode(part.to_pylist())
-                parts.append(pa.StructArray.from_arrays([ids, own.decode(ids)], fields=list(kind)))
-            yield pa.concat_arrays(parts)
+        own = Codec(parse_ranks(rank_lines))
+        try:
+            for texts in batches:
+                parts = [pa.array([], kind)]
+                for part in byte_slices(texts, SLICE_BYTES):
+                    ids = own.encode(part.to_pylist())
+                    parts.append(pa.StructArray.from_arrays([ids, own.decode(ids)], fields=list(kind)))
+                yield pa.concat_arrays(parts)
+        finally:  # workers live on after the task and would keep its memory
+            own.db.close()
+            del own
+            pa.default_memory_pool().release_unused()
 
     done = docs.withColumn("_tokens", encode_and_decode(text))
     return done.withColumns({"token_ids": F.col("_tokens.ids"), "decoded": F.col("_tokens.decoded")}).drop("_tokens")
