@@ -5,7 +5,9 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinelens.llm.benchmarks import benchmark_overlaps, without_benchmarks
 from cinelens.llm.lines import without_shared_lines
@@ -170,16 +172,37 @@ def test_quality_on_held_out_documents(spark):
     assert with_quality(docs, labels.where("quality = 1")).where("quality = 1").count() == 402
 
 
-def test_sparse_sites_lean_to_the_corpus(spark):
+def site_documents(spark, shares, n=40):
+    """Documents of one host for each share of bad texts, with labels for half of them."""
     rng = random.Random(4)
-    rows = [(i, prose(rng, 40) if i % 10 else "| $$$ " * 30, "en", "large" if i < 290 else "small") for i in range(300)]
-    rows = [(i, t if s == "large" else "| $$$ " * 30, la, s) for i, t, la, s in rows]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    labels = spark.createDataFrame([(i, int("$" not in t)) for i, t, _, _ in rows[:200]], "doc_id long, quality int")
-    rows = with_quality(docs, labels).collect()
-    site, mean = {r.source: r.site_quality for r in rows}, sum(r.evidence for r in rows) / len(rows)
-    # Ten bad documents against a prior that weighs twenty, once for the host and once for its path.
-    assert abs(site["small"] - mean * (20 / 30) ** 2) < 0.01 and site["large"] > mean
+    rows = [(h * n + i, "| $$$ " * 30 if i < n * share else prose(rng, 40), "en", f"host{h}") for h, share in enumerate(shares) for i in range(n)]
+    labels = [(i, int("$" not in t)) for i, t, _, _ in rows if i % 2]
+    return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), \
+        spark.createDataFrame(labels, "doc_id long, quality int")
+
+
+def test_the_spread_between_sites_decides_how_far_they_are_believed(spark):
+    """Site means against the same estimate made by hand from each document's evidence."""
+    pulled = []
+    for shares in ([0.1, 0.9, 0.1, 0.9], [0.3, 0.5, 0.7, 0.5], [0.5, 0.5, 0.5, 0.5]):
+        rows = with_quality(*site_documents(spark, shares)).collect()
+        hosts = [np.array([r.evidence for r in rows if r.source == f"host{h}"]) for h in range(len(shares))]
+        mean, within = np.mean(np.concatenate(hosts)), sum(((e - e.mean()) ** 2).sum() for e in hosts) / (len(rows) - len(hosts))
+        between = (sum(len(e) * (e.mean() - mean) ** 2 for e in hosts) - (len(hosts) - 1) * within) / (len(rows) - len(rows) / len(hosts))
+        keep = 40 / (40 + within / between) if between > 0 else 0.0
+        found = {r.source: r.site_quality for r in rows}
+        assert all(abs(found[f"host{h}"] - (mean + keep * (e.mean() - mean))) < 1e-6 for h, e in enumerate(hosts))
+        pulled.append(1 - keep)
+    assert pulled[0] < 0.1 < pulled[1] < pulled[2] == 1
+
+
+def test_quality_of_odd_tables(spark):
+    docs, labels = site_documents(spark, [0.5, 0.5])
+    assert with_quality(docs.limit(0), labels).count() == 0
+    odd = docs.withColumns({"quality": F.lit("old"), "n": F.lit(1), "good": F.lit(2), "mean": F.lit(3)})
+    odd = odd.union(odd.where("doc_id = 3")).withColumn("source", F.expr("if(doc_id % 3 = 0, null, source)"))
+    rows = with_quality(odd, labels).collect()
+    assert len(rows) == 81 and len({r.quality for r in rows if r.doc_id == 3}) == 1 and all(0 <= r.quality <= 1 for r in rows)
 
 
 def test_toxicity_on_held_out_documents(spark):
