@@ -10,6 +10,8 @@ score adds the document's evidence to the odds of its path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
@@ -22,6 +24,11 @@ BUCKETS = 4096
 NEW, AGAIN = BUCKETS, BUCKETS + 1
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def word_buckets(text: Column) -> Column:
     """What is known of a text's words: hashes of each word and of its shape, and whether it repeats the one before.
 
@@ -33,16 +40,14 @@ def word_buckets(text: Column) -> Column:
     shapes = F.regexp_replace(F.regexp_replace(F.regexp_replace(text, r"[\p{L}&&[^\p{Lu}]]+", "a"), r"\p{Lu}+", "A"), r"\p{N}+", "9")
     words = F.transform(F.split(F.lower(text), r"\s+"), lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)))
     shapes = F.transform(F.split(shapes, r"\s+"), lambda s: F.pmod(F.hash(s, F.lit(1)), F.lit(BUCKETS)))
-    repeats = F.zip_with(words, F.concat(F.array(F.lit(-1)), words), lambda w, before: F.when(w == before, AGAIN).otherwise(NEW))
-    return F.concat(words, shapes, repeats)
+    repeats = lambda ws: F.zip_with(ws, F.concat(F.array(F.lit(-1)), ws), lambda w, before: F.when(w == before, AGAIN).otherwise(NEW))
+    return once(words, lambda ws: F.concat(ws, shapes, repeats(ws)))
 
 
 def text_evidence(text: Column, weights: list[float], intercept: float) -> Column:
     """Chance from 0 to 1 that a text is good: its log odds are the mean weight of what its words show."""
     table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-    total = F.aggregate(word_buckets(text), F.struct(F.lit(0.0).alias("sum"), F.lit(0).alias("n")),
-                        lambda t, b: F.struct((t["sum"] + F.get(table, b)).alias("sum"), (t["n"] + 1).alias("n")),
-                        lambda t: t["sum"] / t["n"])
+    total = once(word_buckets(text), lambda found: F.aggregate(found, F.lit(0.0), lambda t, b: t + F.get(table, b)) / F.size(found))
     return 1 / (1 + F.exp(-(total + intercept)))
 
 
