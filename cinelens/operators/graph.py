@@ -9,10 +9,9 @@ route every message through titles:
 - distances: breadth-first search, one title hop and one person hop per level;
 - PageRank with pair weights w(a, b) = shared titles: the weighted sum over neighbours
   equals, per person, the sum over their titles of the title's total minus their own share,
-  so each iteration is a per-title window sum and a per-person aggregation over the
-  membership table.
+  so each iteration is one sum per title and one per person.
 
-Iterative state is checkpointed to the reliable checkpoint folder every round, which cuts
+Iterative state is written to the reliable checkpoint folder every round, which cuts
 the lineage and lets a lost executor cost at most one round. Only scalars (a changed flag,
 a convergence measure) come back to the driver between rounds.
 """
@@ -21,11 +20,20 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinelens.operators.components import connected_components
-from cinelens.workspace import ensure_checkpoint_dir
+from cinelens.workspace import Staging, ensure_checkpoint_dir
+
+# Rows that a task groups at once, unless a single key has more.
+ROWS_PER_TASK = 500_000
+
+
+def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` into parts that grow in number, not in size, with ``n_rows``."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK + 1), *keys)
 
 
 def memberships(credits: DataFrame) -> DataFrame:
@@ -82,49 +90,63 @@ def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
-                      max_iter: int = 400, check_every: int = 5) -> DataFrame:
+                      max_iter: int = 400) -> DataFrame:
     """(person_id, rank) for the graph with w(a, b) = number of titles a and b share.
 
     Solves r(v) = (1-d)/N + d * sum_a r(a) w(a,v)/W(a) + d * D/N, where W(a) is a's total
-    weight and D the rank held by people with W = 0, by power iteration. With
-    x(a) = r(a)/W(a) and T(t) the sum of x over title t's people, the weighted sum for v is
-    the sum over v's titles of T(t) - x(v), so an iteration is one window sum per title and
-    one aggregation per person over the membership table, and it reads the previous ranks
-    once. Every ``check_every`` iterations the ranks are written to the reliable checkpoint
-    folder (cutting the lineage) and the largest relative change since the last check is
-    measured; iteration stops below ``tolerance``, which leaves an error of about twice that.
+    weight and D the rank held by people with W = 0. With x(a) = r(a)/W(a) and T(t) the sum
+    of x over title t's people, the weighted sum for v is the sum over v's titles of
+    T(t) - x(v). The memberships stay where they are, dealt once by person and once by title;
+    an iteration only moves the sums.
+
+    As w is symmetric, Chebyshev's weights of the last two iterates apply, which need about a
+    third of the steps of plain power iteration. The iteration stops when the equation holds
+    up to ``tolerance`` times (1-d)/N + c (1-d) W(v), where c is the smallest x. That bounds the
+    relative error of every rank by twice the tolerance.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    cast_size = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("_k"))
-    weighted = edges.join(cast_size, "title_id")
-    people = (weighted.groupBy("person_id").agg(F.sum(F.col("_k") - 1).alias("W"))
-              .checkpoint(eager=True))
-    links = (weighted.where(F.col("_k") > 1).select("title_id", "person_id")
-             .join(people, "person_id").checkpoint(eager=True))
-    n = people.count()
+    spark = edges.sparkSession
+    tables, rounds = Staging(spark, "pagerank"), Staging(spark, "pagerank")
+    edges = tables.write(edges)
+    # Short numbers stand for the ids in everything that moves between tasks.
+    titles = tables.write(edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("k")).withColumn("t", F.monotonically_increasing_id()))
+    weighted = edges.join(titles.hint("shuffle_hash"), "title_id")
+    people = tables.write(weighted.groupBy("person_id").agg(F.sum(F.col("k") - 1).alias("W"), F.count(F.when(F.col("k") > 1, 1)).alias("n"))
+                          .withColumn("p", F.monotonically_increasing_id()))
+    links = tables.write(weighted.where(F.col("k") > 1).join(people.hint("shuffle_hash"), "person_id").select("t", "p"))
+    n_links = links.count()
+    by_person, by_title = (spread(links, n_links, c).persist(StorageLevel.DISK_ONLY) for c in "pt")
+    n, n_dangling, total_weight = people.agg(F.count(F.lit(1)), F.count(F.when(F.col("W") == 0, 1)), F.sum("W")).first()
     # People with W = 0 receive nothing, so at the solution each holds (1-d)/(N - d*n0) and
     # together they hold D = n0 (1-d)/(N - d*n0); using D from the start is exact.
-    n_dangling = people.where(F.col("W") == 0).count()
-    base = (1 - damping) / (n - damping * n_dangling)
-    ids = people.select("person_id")
-    ranks = ids.withColumn("r", F.lit(1.0 / n))
-    checked = ranks
-    per_title = Window.partitionBy("title_id")
-    for it in range(1, max_iter + 1):
-        shares = links.join(ranks, "person_id").select("title_id", "person_id", (F.col("r") / F.col("W")).alias("x"))
-        flows = shares.select("person_id", (F.sum("x").over(per_title) - F.col("x")).alias("flow"))
-        inflow = flows.groupBy("person_id").agg(F.sum("flow").alias("inflow"))
-        ranks = ids.join(inflow, "person_id", "left").select(
-            "person_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"))
-        if it % check_every == 0 or it == max_iter:
-            ranks = ranks.checkpoint(eager=True)
-            delta = (ranks.join(checked.withColumnRenamed("r", "_old"), "person_id")
-                     .agg(F.max(F.abs(F.col("r") - F.col("_old")) / F.col("r"))).first()[0])
-            checked = ranks
-            if delta is None or delta < tolerance:
-                break
+    base = (1 - damping) / max(n - damping * n_dangling, 1 - damping)
+    least_share = (1 - n * base) / (total_weight or 1)
+    state = people.select("p", "W", "n", (F.lit(base) + F.lit(least_share) * F.col("W")).alias("r"), F.lit(0.0).alias("before"))
+    # Single precision is far finer than such a tolerance and halves what is moved.
+    number = "float" if tolerance >= 1e-5 else "double"
+    step = 1.0
+    for it in range(max_iter):
+        shares = state.where(F.col("W") > 0).select("p", (F.col("r") / F.col("W")).cast(number).alias("x"))
+        sent = by_person.join(shares.hint("shuffle_hash"), "p").select("t", "x")
+        sums = spread(sent, n_links, "t").groupBy("t").agg(F.sum("x").cast(number).alias("x"))
+        inflow = by_title.join(sums.hint("shuffle_hash"), "t").groupBy("p").agg(F.sum("x").alias("inflow"))
+        own = F.coalesce(F.col("n") * F.try_divide("r", "W"), F.lit(0.0))
+        gap = F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) - own) - F.col("r")
+        moved = state.join(inflow, "p", "left").withColumn("gap", gap).select(
+            "p", "W", "n", (F.lit(step) * (F.col("gap") + F.col("r") - F.col("before")) + F.col("before")).alias("r"),
+            F.col("r").alias("before"), "gap")
+        seen = Observation()
+        allowed = F.lit(base) + F.lit(max(least_share, 0.0) * (1 - damping)) * F.col("W")
+        state = rounds.write(moved.observe(seen, F.max(F.abs("gap") / allowed).alias("gap"), F.min(F.try_divide("r", "W")).alias("least"))
+                             .drop("gap"))
+        rounds.keep_last(1)
+        if (seen.get["gap"] or 0.0) <= tolerance:
+            break
+        least_share = seen.get["least"]
+        step = 1 / (1 - damping ** 2 * (step / 4 if it else 0.5))
     else:
         raise RuntimeError(f"PageRank is not within {tolerance} after {max_iter} iterations")
+    by_person.unpersist()
+    by_title.unpersist()
     # The solution sums to 1; dividing by the total removes the mass error left by stopping.
-    total = ranks.agg(F.sum("r")).first()[0]
-    return ranks.select("person_id", (F.col("r") / F.lit(total)).alias("rank"))
+    total = state.agg(F.sum("before")).first()[0]
+    return state.join(people.select("p", "person_id"), "p").select("person_id", (F.col("before") / F.lit(total)).alias("rank"))

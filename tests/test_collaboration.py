@@ -7,8 +7,9 @@ import pytest
 
 from cinelens import expected_sql as S
 from cinelens import queries as Q
-from cinelens.operators.graph import network_components
+from cinelens.operators.graph import memberships, network_components, weighted_pagerank
 from cinelens.plans import collaboration as C
+from cinelens.sources.catalog import load_catalog
 from tests.compare import assert_same, duck_rows
 from tests.conftest import data_root
 
@@ -76,6 +77,12 @@ def test_pagerank_matches_dense_solution(spark, scale):
         assert abs(got[p] - v) <= 1e-3 * v
 
 
+def test_pagerank_settles_in_few_steps(spark):
+    """Each step moves a number for every membership, so their count decides how much disk a run takes."""
+    credits = load_catalog(spark, data_root("sf0.001")).credits
+    assert weighted_pagerank(memberships(credits), max_iter=25).count() == credits.select("person_id").distinct().count()
+
+
 def test_long_path_is_one_network(spark):
     """A chain of 300 people with its two smallest ids at the ends."""
     order = [0, *range(2, 300), 1]
