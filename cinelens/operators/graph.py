@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinelens.operators.components import connected_components
-from cinelens.workspace import Staging, ensure_checkpoint_dir
+from cinelens.workspace import Staging
 
 # Rows that a task groups at once, unless a single key has more.
 ROWS_PER_TASK = 500_000
@@ -68,25 +68,31 @@ def network_components(edges: DataFrame) -> DataFrame:
 
 
 def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
-    """(person_id, distance): least number of shared-title hops from ``source``; reachable only."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    frontier = edges.where(F.col("person_id") == source).select("person_id").distinct()
-    visited = frontier.withColumn("distance", F.lit(0)).checkpoint(eager=True)
-    seen_titles = edges.limit(0).select("title_id")
-    frontier = visited.select("person_id")
+    """(person_id, distance): least number of shared-title hops from ``source``; reachable only.
+
+    The memberships are dealt once by person and once by title and then stay where they are; each
+    level only moves its own people and titles. The neighbours of a level lie in it or in the levels
+    next to it, so new people are told from the last two levels and new titles from the last one.
+    """
+    levels, steps = Staging(edges.sparkSession, "distances"), Staging(edges.sparkSession, "distances")
+    edges = steps.write(edges)
+    n_edges = edges.count()
+    by_person, by_title = (spread(edges, n_edges, c).persist(StorageLevel.DISK_ONLY) for c in ("person_id", "title_id"))
+    before = edges.limit(0).select("person_id")
+    frontier = levels.write(edges.where(F.col("person_id") == source).select("person_id").distinct().withColumn("distance", F.lit(0)))
+    titles = edges.limit(0).select("title_id")
     for level in count(1):
-        titles = edges.join(frontier, "person_id", "left_semi").select("title_id").distinct() \
-            .join(seen_titles, "title_id", "left_anti")
-        reached = edges.join(titles, "title_id", "left_semi").select("person_id").distinct() \
-            .join(visited.select("person_id"), "person_id", "left_anti")
-        reached = reached.checkpoint(eager=True)
-        if reached.limit(1).count() == 0:
+        titles = steps.write(by_person.join(frontier.hint("shuffle_hash"), "person_id", "left_semi").select("title_id").distinct()
+                             .join(titles, "title_id", "left_anti"))
+        known = frontier.select("person_id").union(before)
+        reached = levels.write(by_title.join(titles.hint("shuffle_hash"), "title_id", "left_semi").select("person_id").distinct()
+                               .join(known, "person_id", "left_anti").withColumn("distance", F.lit(level)))
+        if reached.isEmpty():
             break
-        seen_titles = seen_titles.unionByName(titles).checkpoint(eager=True)
-        visited = visited.unionByName(reached.withColumn("distance", F.lit(level))).checkpoint(eager=True)
-        frontier = reached
-    return visited.select("person_id", F.col("distance").cast("int"))
+        before, frontier = frontier.select("person_id"), reached
+    by_person.unpersist()
+    by_title.unpersist()
+    return edges.sparkSession.read.schema(frontier.schema).parquet(*levels.paths)
 
 
 def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,

@@ -7,9 +7,10 @@ import pytest
 
 from cinelens import expected_sql as S
 from cinelens import queries as Q
-from cinelens.operators.graph import memberships, network_components, weighted_pagerank
+from cinelens.operators.graph import bfs_distances, memberships, network_components, weighted_pagerank
 from cinelens.plans import collaboration as C
 from cinelens.sources.catalog import load_catalog
+from cinelens.workspace import Staging
 from tests.compare import assert_same, duck_rows
 from tests.conftest import data_root
 
@@ -39,6 +40,15 @@ def test_unknown_source_has_no_rows(spark):
     assert C.degrees_of_separation(credits, "zz").count() == 0
 
 
+def test_distances_leave_only_levels_and_titles(spark, monkeypatch):
+    """Along a chain, each person and title is stored for one level only, not again at every later one."""
+    edges = spark.createDataFrame([(f"t{i}", f"p{p}") for i in range(6) for p in (i, i + 1)], "title_id string, person_id string")
+    stored, write = [], Staging.write
+    monkeypatch.setattr(Staging, "write", lambda self, df: stored.append(write(self, df)) or stored[-1])
+    assert {tuple(r) for r in bfs_distances(edges, "p0").collect()} == {(f"p{i}", i) for i in range(7)}
+    assert sum(t.count() for t in stored) == 12 + 7 + 6
+
+
 def _dense_pagerank(root: str, d: float = 0.85):
     _, rows = duck_rows(root, "SELECT DISTINCT title_id, person_id FROM credits")
     people = sorted({p for _, p in rows})
