@@ -37,25 +37,32 @@ def spread(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
 
 
 def memberships(credits: DataFrame) -> DataFrame:
-    """Distinct (title_id, person_id) pairs: the bipartite collaboration graph."""
-    return credits.select("title_id", "person_id").distinct()
+    """Distinct (title_id, person_id) pairs: the bipartite collaboration graph.
+
+    The rows are dealt by title before they are compared, so no task holds a whole file's pairs.
+    """
+    return spread(credits.select("title_id", "person_id"), credits.count(), "title_id").distinct()
 
 
 def co_membership_pairs(edges: DataFrame, min_shared: int = 2) -> DataFrame:
     """(person_a, person_b, n_titles) for pairs sharing at least ``min_shared`` titles, a < b.
 
     Only people with at least ``min_shared`` titles can reach the threshold, so the rest
-    are dropped before the self-join that forms pairs per title.
+    are dropped before the self-join that forms pairs per title. The tasks that form and count
+    pairs grow in number with the pairs.
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1")
     active = edges.groupBy("person_id").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_shared).select("person_id")
-    kept = edges.join(active, "person_id", "left_semi")
+    kept = edges.join(active.hint("shuffle_hash"), "person_id", "left_semi")
+    cast = edges.groupBy("title_id").agg(F.count(F.lit(1)).alias("k"))
+    n_pairs = cast.agg(F.sum(F.col("k") * (F.col("k") - 1) / 2).cast("long")).first()[0] or 0
+    kept = spread(kept, n_pairs, "title_id")
     a = kept.select("title_id", F.col("person_id").alias("person_a"))
     b = kept.select("title_id", F.col("person_id").alias("person_b"))
     pairs = a.join(b, "title_id").where(F.col("person_a") < F.col("person_b"))
-    counts = pairs.groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("n_titles"))
+    counts = spread(pairs, n_pairs, "person_a", "person_b").groupBy("person_a", "person_b").agg(F.count(F.lit(1)).alias("n_titles"))
     return counts.where(F.col("n_titles") >= min_shared)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinelens import expected_sql as S
 from cinelens import queries as Q
-from cinelens.operators.graph import bfs_distances, memberships, network_components, weighted_pagerank
+from cinelens.operators import graph
+from cinelens.operators.graph import bfs_distances, co_membership_pairs, memberships, network_components, weighted_pagerank
 from cinelens.plans import collaboration as C
 from cinelens.sources.catalog import load_catalog
 from cinelens.workspace import Staging
@@ -49,6 +51,20 @@ def test_distances_leave_only_levels_and_titles(spark, monkeypatch):
     assert sum(t.count() for t in stored) == 12 + 7 + 6
 
 
+def _parts(rows) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()
+
+
+def test_memberships_and_pairs_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", 100)
+    credits = spark.range(3000).selectExpr("concat('t', id % 1500) AS title_id", "concat('p', id % 1000) AS person_id")
+    edges = memberships(credits)
+    assert _parts(edges) > 20
+    pairs = spark.range(8000).selectExpr("concat('t', id DIV 2) AS title_id", "concat('p', 2 * (id DIV 4) + id % 2) AS person_id")
+    shared = co_membership_pairs(pairs)
+    assert shared.count() == 2000 and _parts(shared) > 20
+
+
 def _dense_pagerank(root: str, d: float = 0.85):
     _, rows = duck_rows(root, "SELECT DISTINCT title_id, person_id FROM credits")
     people = sorted({p for _, p in rows})
