@@ -69,7 +69,7 @@ def co_membership_pairs(edges: DataFrame, min_shared: int = 2) -> DataFrame:
 def network_components(edges: DataFrame) -> DataFrame:
     """(person_id, component_id): the smallest person id of each person's component."""
     hubs = edges.groupBy("title_id").agg(F.min("person_id").alias("hub"))
-    groups = connected_components(edges.join(hubs, "title_id").select("person_id", "hub"), "person_id", "hub")
+    groups = connected_components(edges.join(hubs, "title_id").select("person_id", "hub"), "person_id", "hub", busy=True)
     return edges.select("person_id").distinct().join(groups, F.col("person_id") == F.col("id"), "left").select(
         "person_id", F.coalesce("component", "person_id").alias("component_id"))
 
