@@ -1,13 +1,14 @@
 """Token, web-archive and vector operators against the libraries or brute force."""
 
 import os
+import time
 
 import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from cinelens.llm.byte_pairs import WORD_PATTERN, parse_ranks, with_tokens
+from cinelens.llm.byte_pairs import WORD_PATTERN, Codec, parse_ranks, with_tokens
 from cinelens.llm.neighbours import lay_out, nearest_neighbours
 from cinelens.llm.token_counts import with_token_counts
 from cinelens.llm.web_archive import derived_records, read_page
@@ -35,6 +36,18 @@ def test_byte_pairs_equal_tiktoken(spark, docs):
     assert with_tokens(docs.limit(0), path).count() == 0
 
 
+def test_decoding_takes_far_less_time_than_splitting_the_text():
+    codec = Codec({bytes([b]): b for b in range(256)})
+    text = "some words, über 20 of them " * 20_000
+    ids = codec.encode([text, None, "", "end"])
+    start = time.process_time()
+    codec.split(text)
+    middle = time.process_time()
+    assert codec.decode(ids).to_pylist() == [text.encode(), b"", b"", b"end"]
+    assert time.process_time() - middle < (middle - start) / 2
+
+
+
 def test_token_counts_equal_tokenizers(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
