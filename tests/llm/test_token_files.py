@@ -34,6 +34,22 @@ def test_pieces_encode_like_whole_texts(tokenizer):
         assert [np.frombuffer(b, "<i4").tolist() for b in own.encode(some)] == [ids(tokenizer, t) for t in some]
 
 
+def test_plain_words_need_no_splitting(tokenizer):
+    words = ["storm", " Storm.", " word,%%%", " a_b", " don't", " été!!", " ночь...", " λόγος", "end", " (x)", " x\"", " ª", " 12.", " x'", ".", "語。"]
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as f:
+        own = PieceIds(f.read())
+    split, whole = [], own.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, batch, **options):
+            split.extend(batch)
+            return whole.encode_batch_fast(batch, **options)
+
+    own.tokenizer = Watched()
+    assert [np.frombuffer(b, "<i4").tolist() for b in own.encode(words)] == [ids(tokenizer, w) for w in words]
+    assert set(split) == {" a_b", " don't", " (x)", " 12.", " x'", ".", "語。", ",%%%", "!!", "...", '"'}
+
+
 def test_files_hold_documents_in_order(spark, tokenizer, tmp_path):
     texts = dict(enumerate(ODD_TEXTS))
     rows = [(i, t, -1, "x") for i, t in texts.items()]
